@@ -13,9 +13,11 @@ Layout under ``root/<table>/``:
   only rewrites the partitions it touches, the manifest keeps pointing at
   older versions of the rest. Each version folder is one listing root, so
   reading a table lists a handful of folders, not one per partition.
-* ``_manifests/m=<n>/part-*.txt``: the committed manifests; the greatest wins
+* ``_manifests/<n>.json``: the committed manifests; the greatest wins. A
+  manifest is written under a temporary name and renamed into place.
 
-Only Spark reads and writes are used, so any Hadoop-compatible shared folder
+Data is read and written by Spark; the manifests and folder listings use the
+Hadoop FileSystem API of the session, so any Hadoop-compatible shared folder
 works. Old versions are kept; pruning them is an operator's decision.
 """
 
@@ -25,7 +27,6 @@ import json
 import uuid
 from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,22 +41,53 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    # -- file system (manifests and folder listings only; data goes through Spark)
+    def _path(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
+
+    def _children(self, path: str) -> list[str]:
+        fs, p = self._path(path)
+        if not fs.exists(p):
+            return []
+        return [st.getPath().getName() for st in fs.listStatus(p)]
+
+    def _read_text(self, path: str) -> str:
+        fs, p = self._path(path)
+        stream = fs.open(p)
+        try:
+            jvm = self.spark.sparkContext._jvm
+            return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def _write_text_atomic(self, path: str, text: str) -> None:
+        """Write a small file under a temporary name, then rename it into place."""
+        fs, final = self._path(path)
+        jvm = self.spark.sparkContext._jvm
+        tmp = jvm.org.apache.hadoop.fs.Path(final.getParent(), f".{final.getName()}.{uuid.uuid4().hex}.tmp")
+        out = fs.create(tmp, False)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+        if fs.exists(final) or not fs.rename(tmp, final):
+            raise RuntimeError(f"could not commit {path}: another writer got there first")
+
     # -- manifests ---------------------------------------------------------
     def _table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def manifest(self, name: str) -> dict | None:
-        try:
-            rows = (self.spark.read.text(f"{self._table_dir(name)}/_manifests")
-                    .orderBy(F.col("m").desc()).limit(1).collect())
-        except AnalysisException:
+        names = [n for n in self._children(f"{self._table_dir(name)}/_manifests") if n.endswith(".json")]
+        if not names:
             return None
-        return json.loads(rows[0]["value"]) if rows else None
+        return json.loads(self._read_text(f"{self._table_dir(name)}/_manifests/{max(names)}"))
 
     def _commit(self, name: str, manifest: dict) -> None:
         line = json.dumps(manifest, sort_keys=True)
-        (self.spark.createDataFrame([(line,)], "value string").coalesce(1)
-         .write.mode("errorifexists").text(f"{self._table_dir(name)}/_manifests/m={manifest['version']}"))
+        self._write_text_atomic(f"{self._table_dir(name)}/_manifests/{manifest['version']:010d}.json", line)
 
     def exists(self, name: str) -> bool:
         return self.manifest(name) is not None
@@ -144,17 +176,12 @@ class TableStore:
         """Write ``df`` under ``v=<token>/<pcol>=<value>/``; returns {value: token}."""
         root = f"{self._table_dir(name)}/{VERSION_COL}={token}"
         df.write.mode("errorifexists").partitionBy(pcol).parquet(root)
-        try:
-            files = self.spark.read.parquet(root).inputFiles()
-        except AnalysisException:  # nothing written: every touched value is now empty
-            files = []
         parts = {}
         prefix = f"{pcol}="
-        for f in files:
-            for seg in f.split("/"):
-                if seg.startswith(prefix):
-                    raw = unquote(seg[len(prefix):])
-                    parts[NULL_PARTITION if raw == HIVE_NULL else raw] = token
+        for child in self._children(root):
+            if child.startswith(prefix):
+                raw = unquote(child[len(prefix):])
+                parts[NULL_PARTITION if raw == HIVE_NULL else raw] = token
         return parts
 
     def replace_partitions(self, name: str, df: DataFrame, partition_by: str, touched) -> DataFrame:
