@@ -32,7 +32,7 @@ REASONS = "_reasons"
 def drop_condition(entity: Entity) -> Column:
     """True for rows the conform step drops silently (not quarantined)."""
     cond = F.lit(False)
-    for k in entity.key:
+    for k in entity.dropped_when_null:
         cond = cond | F.col(k).isNull()
     for c in entity.digits_only:
         cond = cond | ~is_digits(F.col(c))

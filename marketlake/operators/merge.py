@@ -18,7 +18,7 @@ def upsert(target: DataFrame, source: DataFrame, key: str | Sequence[str]) -> Da
     ``source`` must hold one row per key (run ``dedupe_latest`` first).
     """
     keys = _keys(key)
-    kept = target.join(source.select(*keys), keys, "left_anti")
+    kept = target.join(source.select(*keys), keys, "left_anti").select(*target.columns)
     return kept.unionByName(source.select(*target.columns))
 
 

@@ -43,10 +43,16 @@ class Entity:
     typed: dict[str, tuple[str, str]] = field(default_factory=dict)
     # Raw columns that must be ASCII digits only, or the row is dropped.
     digits_only: tuple[str, ...] = ()
+    # Raw columns whose NULL drops the row silently; defaults to the key.
+    null_drops: tuple[str, ...] | None = None
     rules: tuple[Rule, ...] = ()
     # Cast columns in which a blank counts as missing (required values).
     required_casts: tuple[str, ...] = ()
 
+    @property
+    def dropped_when_null(self) -> tuple[str, ...]:
+        return self.key if self.null_drops is None else self.null_drops
+
     @property
     def raw_table(self) -> str:
         return f"{self.name}_raw"
@@ -169,6 +175,7 @@ GEOLOCATION = Entity(
         "geolocation_city": ("city", TEXT),
         "geolocation_state": ("state", TEXT),
     },
+    null_drops=("geolocation_zip_code_prefix",),
     rules=(Rule("not_null", "geolocation_lat"), Rule("not_null", "geolocation_lng"),
            Rule("length", "geolocation_state", high=2)),
     required_casts=("geolocation_lat", "geolocation_lng"),
