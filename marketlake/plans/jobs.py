@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from marketlake import schemas
 from marketlake.functions.dates import utc_day
 from marketlake.operators import (audit, changes, constraints, conform, customers, dimensions, fact, history,
-                                  marts, merge, monitoring, quality)
+                                  marts, merge, models, monitoring, quality)
 from marketlake.plans.context import Context
 from marketlake.sources.raw import raw_path
 
@@ -483,3 +483,19 @@ def dq_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.dq_failure_rate(check_history_frame(Context(spark, data_dir)), FAILURE_RATE_AS_OF, 720)
+
+
+# -- models ---------------------------------------------------------------------------------
+
+def review_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out orders with their review score, the model's prediction and the mean baseline."""
+    ctx = Context(spark, data_dir)
+    return models.review_score_model(ctx.conformed("orders"), ctx.conformed("order_items"),
+                                     ctx.conformed("payments"), ctx.conformed("reviews"))
+
+
+def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every person's churn probability as of 2025-01-01 from a model trained on 2024-07-01."""
+    ctx = Context(spark, data_dir)
+    return models.churn_model(ctx.conformed("orders"), ctx.conformed("customers"), ctx.conformed("order_items"),
+                              ctx.conformed("payments"))

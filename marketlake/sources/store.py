@@ -47,6 +47,10 @@ class TableStore:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
+    def list_names(self, path: str) -> list[str]:
+        """Names directly under ``path`` (one listing call; empty when it does not exist)."""
+        return self._children(path)
+
     def _children(self, path: str) -> list[str]:
         fs, p = self._path(path)
         if not fs.exists(p):
