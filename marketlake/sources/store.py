@@ -163,13 +163,13 @@ class TableStore:
     def upsert(self, name: str, df: DataFrame, key) -> DataFrame:
         """Insert new keys, replace matched keys wholesale (unpartitioned tables)."""
         from marketlake.operators.merge import upsert
-        merged = upsert(self.read(name), df, key) if self.exists(name) else df
+        merged = upsert(self.read(name), df, key).select(*df.columns) if self.exists(name) else df
         return self.replace(name, merged)
 
     def insert_new(self, name: str, df: DataFrame, key) -> DataFrame:
         """Insert only keys the table lacks; stored rows never change."""
         from marketlake.operators.merge import insert_ignore
-        merged = insert_ignore(self.read(name), df, key) if self.exists(name) else df
+        merged = insert_ignore(self.read(name), df, key).select(*df.columns) if self.exists(name) else df
         return self.replace(name, merged)
 
     def append(self, name: str, df: DataFrame, partition_by: str, batch: str) -> DataFrame:
