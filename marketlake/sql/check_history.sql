@@ -7,7 +7,7 @@ hist_orders AS (
 ),
 hist_day AS (
   SELECT s.ds_utc,
-    (SELECT count_if(i.price < 0 OR i.freight_value < 0) FROM order_items_c i JOIN hist_orders o USING (order_id) WHERE o.ds_utc = s.ds_utc) AS neg,
+    coalesce((SELECT count_if(i.price < 0 OR i.freight_value < 0) FROM order_items_c i JOIN hist_orders o USING (order_id) WHERE o.ds_utc = s.ds_utc), 0) AS neg,
     (SELECT count(*) FROM order_items_c i JOIN hist_orders o USING (order_id) WHERE o.ds_utc = s.ds_utc) AS n_items,
     (SELECT coalesce(sum(i.price + i.freight_value), 0) FROM order_items_c i JOIN hist_orders o USING (order_id) WHERE o.ds_utc = s.ds_utc) AS billed,
     (SELECT coalesce(sum(p.payment_value), 0) FROM payments_c p JOIN hist_orders o USING (order_id) WHERE o.ds_utc = s.ds_utc) AS paid,
