@@ -499,3 +499,13 @@ def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = Context(spark, data_dir)
     return models.churn_model(ctx.conformed("orders"), ctx.conformed("customers"), ctx.conformed("order_items"),
                               ctx.conformed("payments"))
+
+
+def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar over the span of purchase dates of the conformed orders."""
+    ctx = Context(spark, data_dir)
+    day = utc_day(F.col("order_purchase_ts"))
+    span = ctx.conformed("orders").agg(F.min(day).alias("lo"), F.max(day).alias("hi")).first()
+    if span["lo"] is None:
+        return dimensions.dim_date(spark, "2000-01-01", "1999-12-31")
+    return dimensions.dim_date(spark, span["lo"], span["hi"])
