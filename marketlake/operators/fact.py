@@ -41,18 +41,22 @@ class FactParts:
     quarantined: DataFrame  # joined items lacking a product or seller id
 
 
-def fact_parts(items: DataFrame, orders: DataFrame, reviews: DataFrame, payments: DataFrame) -> FactParts:
+def fact_parts(items: DataFrame, orders: DataFrame, reviews: DataFrame, payments: DataFrame,
+               extra_order_columns: tuple[str, ...] = ()) -> FactParts:
     """Items of conformed orders with order times, chosen review and last payment.
 
     No status filter. The last payment repeats on every item of its order, so
-    it must never be summed over items.
+    it must never be summed over items. ``extra_order_columns`` (such as
+    ``order_status``) ride along from the same join, so a mart that filters
+    on them needs no second pass over the orders.
     """
-    order_cols = orders.select("order_id", "order_purchase_ts", "delivered_customer_ts", "estimated_delivery_ts")
+    order_cols = orders.select("order_id", "order_purchase_ts", "delivered_customer_ts", "estimated_delivery_ts",
+                               *extra_order_columns)
     joined = (items.select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
               .join(order_cols, "order_id", "inner")
               .join(order_review(reviews), "order_id", "left")
               .join(latest_payment(payments).drop("payment_sequential"), "order_id", "left")
-              .select(*FACT_COLUMNS))
+              .select(*FACT_COLUMNS, *extra_order_columns))
     complete = F.col("product_id").isNotNull() & F.col("seller_id").isNotNull()
     return FactParts(joined.where(complete), joined.where(~complete))
 

@@ -30,9 +30,18 @@ def _ratio(num, den):
     return F.when(den > 0, num.cast("double") / den.cast("double"))
 
 
-def _delivered_items(fact: DataFrame, orders: DataFrame, start, end) -> DataFrame:
-    delivered = orders.where(F.col("order_status") == F.lit("delivered")).select("order_id")
-    return (fact.join(delivered, "order_id", "left_semi")
+def _delivered_items(fact: DataFrame, orders: DataFrame | None, start, end) -> DataFrame:
+    """Fact items of orders whose status is exactly 'delivered'.
+
+    With ``orders`` None the fact must carry ``order_status`` from its own
+    join; otherwise the fact is semi-joined to the delivered orders.
+    """
+    if orders is None:
+        rows = fact.where(F.col("order_status") == F.lit("delivered"))
+    else:
+        delivered = orders.where(F.col("order_status") == F.lit("delivered")).select("order_id")
+        rows = fact.join(delivered, "order_id", "left_semi")
+    return (rows
             .withColumn("ds_utc", utc_day(F.col("order_purchase_ts")))
             .where(in_range(F.col("ds_utc"), start, end)))
 
@@ -67,7 +76,7 @@ def _finish_kpi(spark: SparkSession, per_day: DataFrame, start, end) -> DataFram
             ))
 
 
-def kpi_daily(spark: SparkSession, fact: DataFrame, orders: DataFrame,
+def kpi_daily(spark: SparkSession, fact: DataFrame, orders: DataFrame | None,
               start=KPI_START, end=KPI_END) -> DataFrame:
     """Sales, delivery, lateness and review measures by purchase day, per item.
 
@@ -91,7 +100,7 @@ def kpi_daily(spark: SparkSession, fact: DataFrame, orders: DataFrame,
     return _finish_kpi(spark, per_day, start, end)
 
 
-def kpi_daily_per_order(spark: SparkSession, fact: DataFrame, orders: DataFrame,
+def kpi_daily_per_order(spark: SparkSession, fact: DataFrame, orders: DataFrame | None,
                         start=KPI_START, end=KPI_END) -> DataFrame:
     """The KPI mart with every delivered order weighing once.
 

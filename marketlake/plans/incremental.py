@@ -54,7 +54,7 @@ def backfill_kpi(ctx: Context, start, end) -> DataFrame:
     Every day in the range gets a row (empty days included), so the range is
     replaced as a whole; stored days outside it are untouched.
     """
-    recomputed = marts.kpi_daily(ctx.spark, jobs.fact_frame(ctx).fact, ctx.conformed("orders"), start, end)
+    recomputed = marts.kpi_daily(ctx.spark, jobs.fact_frame(ctx, ("order_status",)).fact, None, start, end)
     name = "gold/kpi_daily"
     if ctx.store.exists(name):
         outside = ctx.store.read(name).where(~in_range(F.col("ds_utc"), start, end))

@@ -183,9 +183,9 @@ def order_payment_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 FACT = "fact/order_item"
 
 
-def fact_frame(ctx: Context) -> fact.FactParts:
+def fact_frame(ctx: Context, extra_order_columns: tuple[str, ...] = ()) -> fact.FactParts:
     return fact.fact_parts(ctx.conformed("order_items"), ctx.conformed("orders"),
-                           ctx.conformed("reviews"), ctx.conformed("payments"))
+                           ctx.conformed("reviews"), ctx.conformed("payments"), extra_order_columns)
 
 
 def fact_quarantine(rows: DataFrame) -> DataFrame:
@@ -225,13 +225,13 @@ def fact_order_item(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = Context(spark, data_dir)
-    df = marts.kpi_daily(spark, fact_frame(ctx).fact, ctx.conformed("orders"))
+    df = marts.kpi_daily(spark, fact_frame(ctx, ("order_status",)).fact, None)
     return ctx.store.upsert("gold/kpi_daily", df, "ds_utc")
 
 
 def kpi_daily_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = Context(spark, data_dir)
-    return marts.kpi_daily_per_order(spark, fact_frame(ctx).fact, ctx.conformed("orders"))
+    return marts.kpi_daily_per_order(spark, fact_frame(ctx, ("order_status",)).fact, None)
 
 
 def cohort_monthly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
