@@ -128,7 +128,7 @@ def kpi_daily_per_order(spark: SparkSession, fact: DataFrame, orders: DataFrame
 def cohort_monthly_retention(orders: DataFrame, customers: DataFrame, ds, mode: str = "literal") -> DataFrame:
     """Monthly cohorts by a person's first purchase month.
 
-    ``mode="literal"`` reproduces the pipeline's value: persons in the row
+    ``mode="literal"`` keeps the historical definition: persons in the row
     divided by the same count, always 1.0. ``mode="cohort_size"`` divides by
     the number of persons whose first purchase month is the cohort.
 
@@ -206,7 +206,7 @@ def payment_approval_daily(spark: SparkSession, orders: DataFrame, start=KPI_STA
 def delay_top_seller_daily(fact: DataFrame, start=None, end=None, min_items: int = 10) -> DataFrame:
     """Late share and item count per purchase day and seller, for groups of at least ``min_items``.
 
-    ``orders`` counts items, as the pipeline does. Items without both times
+    ``orders`` counts items (the historical column name). Items without both times
     count toward the size but not toward the rate. No ranking or limit.
     """
     late = F.col("delivered_customer_ts") > F.col("estimated_delivery_ts")
