@@ -225,7 +225,7 @@ def dq_castable(raw: Mapping[str, DataFrame]) -> DataFrame:
     return _union_all(frames).select(*CHECK_COLUMNS)
 
 
-# Status values the project's tests accept (exact text).
+# Status values accepted by the status-domain check (exact text).
 ACCEPTED_STATUSES = ("pending", "processing", "shipped", "delivered", "cancelled")
 
 

@@ -1,4 +1,4 @@
--- Cohort cells with the pipeline's retention value (persons over the same persons).
+-- Cohort cells with the historical retention value (persons over the same persons).
 ,
 po AS (
   SELECT c.customer_unique_id AS person, strftime(CAST(o.order_purchase_ts AS DATE), '%Y-%m') AS month

@@ -25,7 +25,7 @@ def raw(spark: SparkSession, entity: schemas.Entity, rows: list[dict]) -> DataFr
 
 
 def sample(spark: SparkSession) -> dict[str, DataFrame]:
-    """The pipeline's own three-order sample: orders, items, payments and customers."""
+    """A three-order sample: orders, items, payments and customers (made up for the test)."""
     o = schemas.ORDERS
     orders = raw(spark, o, [
         dict(order_id="1", customer_id="1", order_status="delivered", order_purchase_timestamp="2024-01-01 10:00:00",

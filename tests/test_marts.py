@@ -1,4 +1,4 @@
-"""Fact, marts and checks over the pipeline's three-order sample, with hand-derived results."""
+"""Fact, marts and checks over a three-order sample (made up for the test), with hand-derived results."""
 
 import datetime as dt
 from decimal import Decimal
