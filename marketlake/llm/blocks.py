@@ -11,12 +11,12 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-BLOCK_BYTES = 16 << 20
-_ZSTD = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=3))
+BLOCK_BYTES = 8 << 20
+_ZSTD = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6))
 
 
 def dump(table: pa.Table) -> bytes:
@@ -74,6 +74,11 @@ def pack(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "block long, payload binary")
 
 
+def long_rows(spark: SparkSession) -> None:
+    """Hand rows to Python a few megabytes at a time: ten thousand long texts at once would fill an executor."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
+
+
 def shard_count(docs: DataFrame) -> int:
     return int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -91,22 +96,24 @@ def ask(blocks: DataFrame, keys: Callable[[pa.Table], Iterator[tuple[int, pa.Tab
 
 
 def answer(asked: DataFrame, reply: Callable[[list[pa.Table]], list[pa.Table]]) -> DataFrame:
-    """`reply` gets all requests of a shard and returns one table for each, in order."""
+    """`reply` gets all requests of a shard and returns one table for each, in order: block long, shard int, payload binary."""
 
     def run(group: pa.Table) -> pa.Table:
         replies = reply([load(p.as_buffer()) for p in group.column("payload")])
-        return pa.table({"block": group.column("block"), "payload": pa.array([dump(t) for t in replies], pa.binary())})
+        return pa.table({"block": group.column("block"), "shard": group.column("shard"), "payload": pa.array([dump(t) for t in replies], pa.binary())})
 
-    return asked.groupBy("shard").applyInArrow(run, "block long, payload binary")
+    return asked.groupBy("shard").applyInArrow(run, "block long, shard int, payload binary")
 
 
-def finish(blocks: DataFrame, answered: DataFrame, use: Callable[[pa.Table, list[pa.Table]], pa.Table], schema: T.StructType) -> DataFrame:
-    """Bring each block and the answers to it together: `use` makes the result rows."""
+def finish(blocks: DataFrame, answered: DataFrame, use: Callable[[pa.Table, dict[int, pa.Table]], pa.Table], schema: T.StructType) -> DataFrame:
+    """Bring each block and the answers to it together: `use` gets the answers by shard and makes the result rows."""
     out = to_arrow_schema(schema)
 
     def run(block: pa.Table, replies: pa.Table) -> pa.Table:
-        tables = [load(p.as_buffer()) for p in replies.column("payload")]
+        tables = {shard: load(p.as_buffer()) for shard, p in zip(replies.column("shard").to_pylist(), replies.column("payload"), strict=True)}
         parts = [use(load(p.as_buffer()), tables) for p in block.column("payload")]
-        return pa.concat_tables([p.select(out.names).cast(out) for p in parts]) if parts else out.empty_table()
+        made = pa.concat_tables([p.select(out.names).cast(out) for p in parts]) if parts else out.empty_table()
+        pa.default_memory_pool().release_unused()
+        return made
 
     return blocks.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(run, schema)

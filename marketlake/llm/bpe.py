@@ -66,13 +66,13 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", out: st
             for word in asked:
                 if word not in known:
                     known[word] = array("I", bpe.encode_ordinary(word)).tobytes()
-            replies.append(request.append_column("ids", pa.array([known[w] for w in asked], pa.binary())))
+            replies.append(pa.table({"ids": pa.array([known[w] for w in asked], pa.binary())}))
         return replies
 
-    def assembled(table: pa.Table, replies: list[pa.Table]) -> pa.Table:
+    def assembled(table: pa.Table, replies: dict[int, pa.Table]) -> pa.Table:
         ids: dict[str, bytes] = {}
-        for r in replies:
-            ids.update(zip(r.column("word").to_pylist(), r.column("ids").to_pylist(), strict=True))
+        for shard, asked in distinct(table):
+            ids.update(zip(asked.column("word").to_pylist(), replies[shard].column("ids").to_pylist(), strict=True))
         return blocks.replaced(table, **{out: pa.array([b"".join(map(ids.__getitem__, words(t))) for t in blocks.texts(table, text)], pa.binary())})
 
     answered = blocks.answer(blocks.ask(packed, distinct), encoded)

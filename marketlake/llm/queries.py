@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import bpe, decontamination, pii, sharding, token_files
+from marketlake.llm import blocks, bpe, decontamination, pii, sharding, token_files
 from marketlake.session import checkpoint_root
 
 SHARDS = 24
@@ -16,6 +16,7 @@ END_ID = 1
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    blocks.long_rows(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
