@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import blocks, bpe, decontamination, pii, sharding, token_files
+from marketlake.llm import blocks, bpe, decontamination, near_duplicates, pii, sharding, token_files, vector_links
 from marketlake.session import checkpoint_root
 
 SHARDS = 24
@@ -74,3 +74,15 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = bpe.encode(_table(spark, data_dir, "documents").select("doc_id", "text"), ranks).select("doc_id", "token_ids")
     decoded = bpe.decode(encoded, ranks)
     return decoded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class of near-duplicates of every document."""
+    found = near_duplicates.classes(_table(spark, data_dir, "documents"))
+    return found.withColumn("kept", F.col("doc_id") == F.col("class_id"))
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and components of all embeddings; the first of each component is kept."""
+    found = vector_links.link(_table(spark, data_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
