@@ -44,9 +44,14 @@ def replaced(table: pa.Table, **columns: pa.Array) -> pa.Table:
     return table
 
 
+def typed(columns: str) -> T.StructType:
+    """The schema of a list like "id long, text string"."""
+    return T.StructType.fromDDL(columns)
+
+
 def schema_with(docs: DataFrame, added: str) -> T.StructType:
     """The schema that `replaced` leaves."""
-    new = T._parse_datatype_string(added)
+    new = typed(added)
     return T.StructType([f for f in docs.schema if f.name not in new.names] + list(new))
 
 
@@ -105,6 +110,16 @@ def answer(asked: DataFrame, reply: Callable[[list[pa.Table]], list[pa.Table]])
     return asked.groupBy("shard").applyInArrow(run, "block long, shard int, payload binary")
 
 
+def answer_from(asked: DataFrame, table: DataFrame, reply: Callable[[list[pa.Table], pa.Table], list[pa.Table]]) -> DataFrame:
+    """Like `answer`; `reply` also gets the rows of `table` that have the shard (its column `shard`)."""
+
+    def run(group: pa.Table, rows: pa.Table) -> pa.Table:
+        replies = reply([load(p.as_buffer()) for p in group.column("payload")], rows)
+        return pa.table({"block": group.column("block"), "shard": group.column("shard"), "payload": pa.array([dump(t) for t in replies], pa.binary())})
+
+    return asked.groupBy("shard").cogroup(table.groupBy("shard")).applyInArrow(run, "block long, shard int, payload binary")
+
+
 def finish(blocks: DataFrame, answered: DataFrame, use: Callable[[pa.Table, dict[int, pa.Table]], pa.Table], schema: T.StructType) -> DataFrame:
     """Bring each block and the answers to it together: `use` gets the answers by shard and makes the result rows."""
     out = to_arrow_schema(schema)

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import blocks, bpe, decontamination, near_duplicates, pii, sharding, token_files, vector_links
+from marketlake.llm import blocks, bpe, decontamination, language_model, near_duplicates, pii, sharding, token_files, vector_links
 from marketlake.session import checkpoint_root
 
 SHARDS = 24
@@ -86,3 +86,9 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and components of all embeddings; the first of each component is kept."""
     found = vector_links.link(_table(spark, data_dir, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def quality_by_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents read like those that people found good and harmless."""
+    trusted = _table(spark, data_dir, "labels").where("quality = 1 and toxic = 0")
+    return language_model.judge(_table(spark, data_dir, "documents"), trusted)
