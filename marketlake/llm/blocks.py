@@ -121,12 +121,17 @@ def answer_from(asked: DataFrame, table: DataFrame, reply: Callable[[list[pa.Tab
 
 
 def finish(blocks: DataFrame, answered: DataFrame, use: Callable[[pa.Table, dict[int, pa.Table]], pa.Table], schema: T.StructType) -> DataFrame:
-    """Bring each block and the answers to it together: `use` gets the answers by shard and makes the result rows."""
+    """Bring each block and the answers to it together: `use` gets the answers by shard and makes the result rows.
+
+    A column `block` in the schema is filled in here.
+    """
     out = to_arrow_schema(schema)
 
     def run(block: pa.Table, replies: pa.Table) -> pa.Table:
         tables = {shard: load(p.as_buffer()) for shard, p in zip(replies.column("shard").to_pylist(), replies.column("payload"), strict=True)}
         parts = [use(load(p.as_buffer()), tables) for p in block.column("payload")]
+        if "block" in out.names:
+            parts = [p.append_column("block", pa.array([b] * len(p), pa.int64())) for b, p in zip(block.column("block").to_pylist(), parts, strict=True)]
         made = pa.concat_tables([p.select(out.names).cast(out) for p in parts]) if parts else out.empty_table()
         pa.default_memory_pool().release_unused()
         return made

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import blocks, bpe, decontamination, language_model, near_duplicates, pii, sharding, token_files, vector_links
+from marketlake.llm import blocks, bpe, decontamination, language_model, near_duplicates, pii, repeats, sharding, token_files, vector_links
 from marketlake.session import checkpoint_root
 
 SHARDS = 24
@@ -92,3 +92,10 @@ def quality_by_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents read like those that people found good and harmless."""
     trusted = _table(spark, data_dir, "labels").where("quality = 1 and toxic = 0")
     return language_model.judge(_table(spark, data_dir, "documents"), trusted)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats documents with smaller ids, and a digest of the rest."""
+    found = repeats.find(_table(spark, data_dir, "documents"))
+    removed = F.aggregate("ranges", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("ranges").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
