@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.dates import as_date, in_range, utc_day
 from marketlake.operators import fact, marts
 from marketlake.plans import jobs
-from marketlake.plans.context import Context
+from marketlake.plans.context import QUARANTINE, Context
 
 FACT_DS = dt.date(2024, 11, 29)
 BACKFILL_START, BACKFILL_END = dt.date(2024, 3, 1), dt.date(2024, 3, 31)
@@ -23,8 +23,9 @@ def refresh_fact_date(ctx: Context, ds) -> DataFrame:
     ``ds`` before. Their rows are recomputed and every partition that held or
     now holds one of them is rewritten: its other rows stay, its rows of
     affected orders are replaced. So an order whose purchase date changed
-    leaves its old date and lands on its new one. Only touched dates are
-    rewritten; the list of touched dates is one row per date.
+    leaves its old date and lands on its new one; orders without a purchase
+    time have a partition of their own. Only touched dates are rewritten; the
+    list of touched dates is one row per date.
     """
     day = as_date(ds)
     if not ctx.store.exists(jobs.FACT):
@@ -39,15 +40,26 @@ def refresh_fact_date(ctx: Context, ds) -> DataFrame:
                             ctx.conformed("reviews"), ctx.conformed("payments"))
     new_rows = parts.fact.withColumn("ds_utc", utc_day(F.col("order_purchase_ts")))
     old_dates = stored.join(affected, "order_id", "left_semi").select("ds_utc")
-    touched = [r["ds_utc"] for r in old_dates.unionByName(new_rows.select("ds_utc")).distinct().collect()]
-    touched_values = [d for d in touched if d is not None]
-    kept = (stored.where(F.col("ds_utc").isin(*touched_values))
-            .join(affected, "order_id", "left_anti"))
-    content = kept.unionByName(new_rows)
-    ctx.store.replace_partitions(jobs.FACT, content, "ds_utc", [str(d) for d in touched_values] + [str(day)])
+    touched = {r["ds_utc"] for r in old_dates.unionByName(new_rows.select("ds_utc")).distinct().collect()} | {day}
+    in_touched = F.col("ds_utc").isin(*(touched - {None}))
+    if None in touched:
+        in_touched |= F.col("ds_utc").isNull()
+    kept = stored.where(in_touched).join(affected, "order_id", "left_anti")
+    _replace_quarantined(ctx, affected, jobs.fact_quarantine(parts.quarantined))
+    ctx.store.replace_partitions(jobs.FACT, kept.unionByName(new_rows), "ds_utc", touched)
     return ctx.store.read(jobs.FACT).where(F.col("ds_utc") == F.lit(day)).drop("ds_utc")
 
 
+def _replace_quarantined(ctx: Context, affected: DataFrame, rows: DataFrame) -> None:
+    """Replace the fact's quarantined rows of the affected orders; those of other orders stay."""
+    if ctx.store.exists(QUARANTINE):
+        stored = ctx.store.read(QUARANTINE).where(F.col("src_table") == jobs.FACT_SOURCE)
+        order_id = F.get_json_object("payload", "$.order_id")
+        others = stored.withColumn("order_id", order_id).join(affected, "order_id", "left_anti").select(rows.columns)
+        rows = others.unionByName(rows)
+    ctx.write_quarantine(jobs.FACT_SOURCE, rows)
+
+
 def backfill_kpi(ctx: Context, start, end) -> DataFrame:
     """Recompute the KPI mart for ``[start, end]`` in one job and replace exactly those days.
 

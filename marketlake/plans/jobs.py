@@ -181,6 +181,7 @@ def order_payment_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- fact and marts -----------------------------------------------------------------
 
 FACT = "fact/order_item"
+FACT_SOURCE = "fact.order_item"  # name of the fact in the quarantine table
 
 
 def fact_frame(ctx: Context, extra_order_columns: tuple[str, ...] = ()) -> fact.FactParts:
@@ -192,7 +193,7 @@ def fact_quarantine(rows: DataFrame) -> DataFrame:
     reason = F.concat_ws(",", F.when(F.col("product_id").isNull(), F.lit("not_null:product_id")),
                          F.when(F.col("seller_id").isNull(), F.lit("not_null:seller_id")))
     return rows.select(
-        F.lit("fact.order_item").alias("src_table"), utc_day(F.col("order_purchase_ts")).alias("ds_utc"),
+        F.lit(FACT_SOURCE).alias("src_table"), utc_day(F.col("order_purchase_ts")).alias("ds_utc"),
         F.lit(None).cast("string").alias("_batch_id"), reason.alias("reason"),
         F.to_json(F.struct(*fact.FACT_COLUMNS), {"ignoreNullFields": "false"}).alias("payload"))
 
@@ -210,7 +211,7 @@ def with_fact_partition(df: DataFrame) -> DataFrame:
 
 
 def write_fact(ctx: Context, parts: fact.FactParts) -> DataFrame:
-    ctx.write_quarantine("fact.order_item", fact_quarantine(parts.quarantined))
+    ctx.write_quarantine(FACT_SOURCE, fact_quarantine(parts.quarantined))
     return ctx.store.replace(FACT, with_fact_partition(parts.fact), partition_by="ds_utc")
 
 

@@ -193,16 +193,19 @@ class TableStore:
 
         A touched value without rows in ``df`` disappears from the table, so a
         recomputed empty day really is empty. Untouched partitions stay as
-        they are. ``df`` must not read this table's touched partitions lazily
+        they are; rows of ``df`` outside the touched values raise ValueError
+        before anything is replaced. None names the partition of NULL values.
+        ``df`` must not read this table's touched partitions lazily
         from the same files; it is written to a new version folder first, so
         reading them is safe.
         """
         m = self.manifest(name)
         version = self._next_version(m)
         written = self._write_partitions(name, df, partition_by, self._token(version))
-        parts = dict(m["parts"]) if m else {}
-        for value in touched:
-            parts.pop(str(value), None)
+        named = {NULL_PARTITION if value is None else str(value) for value in touched}
+        if unlisted := set(written) - named:
+            raise ValueError(f"{name}: rows in partitions that are not to be replaced: {sorted(unlisted)[:5]}")
+        parts = {value: token for value, token in m["parts"].items() if value not in named} if m else {}
         parts.update(written)
         schema = df.schema.json() if m is None else m["schema"]
         self._commit(name, {"version": version, "partition_by": partition_by, "schema": schema, "parts": parts})

@@ -1,4 +1,4 @@
-"""Small raw tables built in tests (all values made up for the test)."""
+"""Small raw tables for tests; all orders, persons and sellers in them are invented."""
 
 from __future__ import annotations
 
@@ -25,36 +25,37 @@ def raw(spark: SparkSession, entity: schemas.Entity, rows: list[dict]) -> DataFr
 
 
 def sample(spark: SparkSession) -> dict[str, DataFrame]:
-    """A three-order sample: orders, items, payments and customers (made up for the test)."""
-    o = schemas.ORDERS
-    orders = raw(spark, o, [
-        dict(order_id="1", customer_id="1", order_status="delivered", order_purchase_timestamp="2024-01-01 10:00:00",
-             order_approved_at="2024-01-01 10:30:00", order_delivered_carrier_date="2024-01-02 10:00:00",
-             order_delivered_customer_date="2024-01-03 15:00:00", order_estimated_delivery_date="2024-01-05 00:00:00"),
-        dict(order_id="2", customer_id="2", order_status="shipped", order_purchase_timestamp="2024-01-02 11:00:00",
-             order_approved_at="2024-01-02 11:30:00", order_delivered_carrier_date="",
-             order_delivered_customer_date="", order_estimated_delivery_date="2024-01-07 00:00:00"),
-        dict(order_id="3", customer_id="1", order_status="delivered", order_purchase_timestamp="2024-01-03 12:00:00",
-             order_approved_at="2024-01-03 12:30:00", order_delivered_carrier_date="2024-01-04 10:00:00",
-             order_delivered_customer_date="2024-01-05 16:00:00", order_estimated_delivery_date="2024-01-07 00:00:00"),
-    ])
-    items = raw(spark, schemas.ORDER_ITEMS, [
-        dict(order_id="1", order_item_id="1", product_id="1", seller_id="1", shipping_limit_date="2024-01-02 00:00:00",
-             price="100.50", freight_value="10.00"),
-        dict(order_id="1", order_item_id="2", product_id="2", seller_id="2", shipping_limit_date="2024-01-02 00:00:00",
-             price="200.75", freight_value="15.50"),
-        dict(order_id="2", order_item_id="1", product_id="1", seller_id="1", shipping_limit_date="2024-01-03 00:00:00",
-             price="100.50", freight_value="10.00"),
-    ])
-    payments = raw(spark, schemas.PAYMENTS, [
-        dict(order_id="1", payment_sequential="1", payment_type="credit_card", payment_installments="1", payment_value="110.50"),
-        dict(order_id="2", payment_sequential="1", payment_type="debit_card", payment_installments="1", payment_value="110.50"),
-        dict(order_id="3", payment_sequential="1", payment_type="credit_card", payment_installments="2", payment_value="150.00"),
-    ])
-    customers = raw(spark, schemas.CUSTOMERS, [
-        dict(customer_id="1", customer_unique_id="p1", customer_zip_code_prefix="01234", customer_city="sao paulo", customer_state="SP"),
-        dict(customer_id="2", customer_unique_id="p2", customer_zip_code_prefix="56789", customer_city="rio de janeiro", customer_state="RJ"),
-        dict(customer_id="3", customer_unique_id="p3", customer_zip_code_prefix="01234", customer_city="sao paulo", customer_state="SP"),
-    ])
-    reviews = raw(spark, schemas.REVIEWS, [])
-    return dict(orders=orders, order_items=items, payments=payments, customers=customers, reviews=reviews)
+    """Three invented orders.
+
+    "early" arrives in time, is paid in two parts and reviewed twice; one of
+    its items, from another seller, has no freight. "late" comes after its
+    estimated date. "void" was canceled before it was approved.
+    """
+    def order(name, status, purchase, approved="", delivered="", estimated=""):
+        return dict(order_id=name, customer_id=f"of-{name}", order_status=status, order_purchase_timestamp=purchase,
+                    order_approved_at=approved, order_delivered_customer_date=delivered,
+                    order_estimated_delivery_date=estimated)
+
+    def item(order_id, line, seller, price, freight):
+        return dict(order_id=order_id, order_item_id=line, product_id=f"goods-{line}", seller_id=seller, price=price,
+                    freight_value=freight)
+
+    def payment(order_id, part, kind, value):
+        return dict(order_id=order_id, payment_sequential=part, payment_type=kind, payment_installments="1",
+                    payment_value=value)
+
+    def review(name, order_id, score, answered):
+        return dict(review_id=name, order_id=order_id, review_score=score, review_creation_date="2024-05-17",
+                    review_answer_timestamp=answered)
+
+    rows = dict(
+        orders=[order("early", "delivered", "2024-05-06 08:00:00", "2024-05-06 08:20:00", "2024-05-09 20:00:00", "2024-05-15"),
+                order("late", "delivered", "2024-05-06 18:00:00", "2024-05-07 01:00:00", "2024-05-16 18:00:00", "2024-05-14"),
+                order("void", "canceled", "2024-05-08 12:00:00")],
+        order_items=[item("early", "1", "north", "40.00", "5.10"), item("early", "2", "south", "15.90", None),
+                     item("late", "1", "north", "40.00", "7.25"), item("void", "1", "south", "99.00", "12.00")],
+        payments=[payment("early", "1", "voucher", "20.00"), payment("early", "2", "credit_card", "41.00"),
+                  payment("late", "1", "boleto", "47.25"), payment("void", "1", "credit_card", "111.00")],
+        reviews=[review("first", "early", "2", "2024-05-18 09:00:00"), review("second", "early", "5", "2024-05-19 09:00:00"),
+                 review("only", "late", "1", "2024-05-18 10:00:00")])
+    return {name: raw(spark, schemas.BY_NAME[name], r) for name, r in rows.items()}

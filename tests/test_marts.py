@@ -1,4 +1,4 @@
-"""Fact, marts and checks over a three-order sample (made up for the test), with hand-derived results."""
+"""Fact, marts and checks over a sample of three invented orders, with results worked out by hand."""
 
 import datetime as dt
 from decimal import Decimal
@@ -18,20 +18,22 @@ def tables(spark):
     return {k: conform.conform(v, schemas.BY_NAME[k]) for k, v in s.items()} | {"raw_orders": s["orders"]}
 
 
-def test_fact_repeats_last_payment(tables):
+def test_fact_repeats_last_payment_and_latest_review(tables):
     rows = fact.fact_order_item(tables["order_items"], tables["orders"], tables["reviews"], tables["payments"]).collect()
-    assert len(rows) == 3
-    assert all(r["payment_value"] == Decimal("110.50") and r["review_score"] is None for r in rows)
+    got = {(r["order_id"], r["order_item_id"]): (r["payment_value"], r["review_score"]) for r in rows}
+    assert got == {("early", 1): (Decimal("41.00"), 5), ("early", 2): (Decimal("41.00"), 5),
+                   ("late", 1): (Decimal("47.25"), 1), ("void", 1): (Decimal("111.00"), None)}
 
 
-def test_kpi_daily_sample(spark, tables):
+def test_kpi_daily_weighs_items_of_delivered_orders(spark, tables):
     f = fact.fact_order_item(tables["order_items"], tables["orders"], tables["reviews"], tables["payments"])
-    got = {r["ds_utc"]: r for r in marts.kpi_daily(spark, f, tables["orders"], "2024-01-01", "2024-01-03").collect()}
-    d1 = got[dt.date(2024, 1, 1)]
-    assert (d1["orders"], d1["gmv"], d1["aov"]) == (1, Decimal("326.75"), Decimal("163.38"))
-    assert d1["avg_delivery_days"] == pytest.approx(53 / 24)
-    assert (d1["delay_rate"], d1["avg_review"], d1["negative_review_ratio"]) == (0.0, None, 0.0)
-    for day in (dt.date(2024, 1, 2), dt.date(2024, 1, 3)):
+    got = {r["ds_utc"].day: r for r in marts.kpi_daily(spark, f, tables["orders"], "2024-05-06", "2024-05-08").collect()}
+    # Three items; the one without freight counts in everything but the money.
+    assert (got[6]["orders"], got[6]["gmv"], got[6]["aov"]) == (2, Decimal("92.35"), Decimal("46.18"))
+    assert got[6]["avg_delivery_days"] == pytest.approx((3.5 + 3.5 + 10) / 3)
+    assert got[6]["avg_review"] == pytest.approx((5 + 5 + 1) / 3)
+    assert got[6]["delay_rate"] == got[6]["negative_review_ratio"] == pytest.approx(1 / 3)
+    for day in (7, 8):
         assert got[day]["orders"] == 0 and got[day]["gmv"] is None and got[day]["aov"] is None
 
 
@@ -49,29 +51,27 @@ def test_aov_rounds_half_up_exactly(spark):
     assert row["aov"] == Decimal("1.01") and row["gmv"] == Decimal("2.01")
 
 
-def test_funnel_and_approval_sample(spark, tables):
-    funnel = [tuple(r)[1:] for r in marts.funnel_daily(spark, tables["orders"], "2024-01-01", "2024-01-05")
-              .orderBy("ds_utc").collect()]
-    assert funnel == [(1, 1, 0), (1, 1, 0), (1, 1, 1), (0, 0, 0), (0, 0, 1)]
-    appr = [r["approval_rate"] for r in marts.payment_approval_daily(spark, tables["orders"], "2024-01-01", "2024-01-04")
-            .orderBy("ds_utc").collect()]
-    assert appr == [1.0, 1.0, 1.0, None]
+def test_funnel_and_approval_count_each_event_on_its_day(spark, tables):
+    funnel = {r["ds_utc"].day: tuple(r)[1:] for r in marts.funnel_daily(spark, tables["orders"], "2024-05-06", "2024-05-09").collect()}
+    assert funnel == {6: (2, 1, 0), 7: (0, 1, 0), 8: (1, 0, 0), 9: (0, 0, 1)}
+    rates = marts.payment_approval_daily(spark, tables["orders"], "2024-05-06", "2024-05-08")
+    assert {r["ds_utc"].day: r["approval_rate"] for r in rates.collect()} == {6: 1.0, 7: None, 8: 0.0}
 
 
-def test_payment_mix_and_seller_delay_sample(tables):
-    mix = sorted((str(r["ds_utc"]), r["payment_type"], r["orders"], r["amount"])
-                 for r in marts.payment_mix_daily(tables["payments"], tables["orders"]).collect())
-    assert mix == [("2024-01-01", "credit_card", 1, Decimal("110.50")), ("2024-01-02", "debit_card", 1, Decimal("110.50")),
-                   ("2024-01-03", "credit_card", 1, Decimal("150.00"))]
-    f = fact.fact_order_item(tables["order_items"], tables["orders"], tables["reviews"], tables["payments"])
-    assert marts.delay_top_seller_daily(f).count() == 0
+def test_payment_mix_counts_each_part_of_a_split_payment(tables):
+    mix = marts.payment_mix_daily(tables["payments"], tables["orders"]).collect()
+    assert {(r["ds_utc"].day, r["payment_type"]): (r["orders"], r["amount"]) for r in mix} == {
+        (6, "voucher"): (1, Decimal("20.00")), (6, "credit_card"): (1, Decimal("41.00")),
+        (6, "boleto"): (1, Decimal("47.25")), (8, "credit_card"): (1, Decimal("111.00"))}
 
 
 def test_payment_recon_literal_and_per_order(tables):
     lit = quality.dq_payment_recon(tables["orders"], tables["payments"], tables["order_items"], "literal").first()
     per = quality.dq_payment_recon(tables["orders"], tables["payments"], tables["order_items"], "per_order").first()
-    assert lit["actual"] == pytest.approx(100 * (481.50 - 437.25) / 437.25) and lit["status"] == "fail"
-    assert per["actual"] == pytest.approx(100 * (437.25 - 371.00) / 437.25) and per["status"] == "fail"
+    # "early" has two payments and two items, so each of its sums counts twice in the joined form.
+    paid, billed = 2 * 61.00 + 47.25 + 111.00, 2 * 45.10 + 47.25 + 111.00
+    assert lit["actual"] == pytest.approx(100 * (paid - billed) / billed) and lit["status"] == "fail"
+    assert per["actual"] == pytest.approx(100 * (219.25 - 203.35) / 203.35) and per["status"] == "pass"
 
 
 def test_cohort_literal_and_sized(spark):

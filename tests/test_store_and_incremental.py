@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from marketlake import schemas
@@ -33,6 +34,16 @@ def test_store_replace_partitions_drops_empty_touched(spark, warehouse):
     assert sorted(tuple(r) for r in store.read("t").collect()) == [(3, "c"), (10, "a")]
 
 
+def test_store_refuses_rows_outside_the_replaced_partitions(spark, warehouse):
+    store = TableStore(spark, warehouse)
+    df = spark.createDataFrame([(1, "a"), (2, None)], "id int, day string")
+    store.replace("t", df, partition_by="day")
+    with pytest.raises(ValueError, match="not to be replaced"):
+        store.replace_partitions("t", df, "day", ["a"])
+    store.replace_partitions("t", df.where("day is null").withColumn("id", F.lit(20)), "day", [None])
+    assert sorted(r["id"] for r in store.read("t").collect()) == [1, 20]
+
+
 def test_upsert_is_idempotent_and_insert_ignore_keeps_first(spark, warehouse):
     store = TableStore(spark, warehouse)
     target = spark.createDataFrame([("k1", 1), ("k2", 2)], "k string, v int")
@@ -97,3 +108,29 @@ def test_fact_date_refresh_moves_changed_orders(spark, tmp_path):
     assert day_rows.count() == 0
     stored = {r["order_id"]: r["ds_utc"] for r in ctx2.store.read(jobs.FACT).collect()}
     assert stored == {"x": dt.date(2024, 11, 28), "y": dt.date(2024, 11, 30)}
+
+
+def test_fact_date_refresh_keeps_orders_without_purchase_time(spark, tmp_path):
+    def order(name, purchase, day):
+        return dict(order_id=name, customer_id="c", order_status="delivered", order_purchase_timestamp=purchase, _ingested_at=at(day))
+
+    def item(name, line, seller="s"):
+        return dict(order_id=name, order_item_id=line, product_id="p", seller_id=seller, price="1", freight_value="1")
+
+    first = [order("gains", "", 0), order("loses", "2024-11-29 10:00:00", 0), order("undated", "", 0), order("other", "2024-11-28 10:00:00", 0)]
+    later = [order("gains", "2024-11-29 12:00:00", 3), order("loses", "", 3)]
+    items = [item(o["order_id"], "1") for o in first] + [item("gains", "2", None), item("other", "2", None)]
+    empty = {n: raw(spark, schemas.BY_NAME[n], []) for n in schemas.BY_NAME}
+    contexts = []
+    for load, orders in enumerate((first, first + later)):
+        _write_raw(spark, f"{tmp_path}/{load}", empty | {"orders": raw(spark, schemas.ORDERS, orders), "order_items": raw(spark, schemas.ORDER_ITEMS, items)})
+        contexts.append(Context(spark, f"{tmp_path}/{load}", f"{tmp_path}/stored"))
+    jobs.write_fact(contexts[0], jobs.fact_frame(contexts[0]))
+    for _ in range(2):
+        incremental.refresh_fact_date(contexts[1], dt.date(2024, 11, 29))
+    rebuilt = Context(spark, f"{tmp_path}/1", f"{tmp_path}/fresh")
+    jobs.write_fact(rebuilt, jobs.fact_frame(rebuilt))
+    for table in (jobs.FACT, "quarantine"):
+        stored, full = (sorted(map(str, c.store.read(table).select(*rebuilt.store.read(table).columns).collect())) for c in (contexts[1], rebuilt))
+        assert stored == full
+    assert rebuilt.store.read("quarantine").count() == 2
