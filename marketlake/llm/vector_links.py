@@ -33,7 +33,7 @@ def _principal(vectors: DataFrame) -> np.ndarray:
     """Leading directions of a sample picked by a hash of the id."""
     sample = np.array([r.unit for r in vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("unit").collect()])
     if not len(sample):
-        return np.empty((0, LEADING))
+        return np.empty((0, 0))
     return np.linalg.eigh(np.cov(sample.T, bias=True).reshape(sample.shape[1], -1))[1][:, ::-1][:, :LEADING]
 
 
@@ -88,7 +88,7 @@ def link(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", lab
     cells = [F.floor(sum((F.col("unit")[i] * float(w) for i, w in enumerate(axis)), F.lit(0.0)) / reach).alias(f"c{d}") for d, axis in enumerate(axes.T)]
     width = F.size("unit")
     order = ["label", "width", *(f"c{d}" for d in range(len(cells))), "id"]
-    in_order = texts.select("*", width.alias("width"), *(cells if len(axes) else [])).repartitionByRange(*order).sortWithinPartitions(*order)
+    in_order = texts.select("*", width.alias("width"), *cells).repartitionByRange(*order).sortWithinPartitions(*order)
     kind, label_kind = v.schema["id"].dataType.simpleString(), v.schema["label"].dataType.simpleString()
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,9 +128,13 @@ def link(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", lab
                 _compare(ux, uy, px, py, cosine, reach, linked)
                 ids, others, cx, cy = x["ids"].as_py(), y["ids"].as_py(), np.array(x["copies"].as_py()), np.array(y["copies"].as_py())
                 same = batch.column("block")[row] == batch.column("other")[row]
+                # In a block joined with itself, row i and column i are one vector.
                 if same:
-                    np.fill_diagonal(linked, False)
+                    np.fill_diagonal(linked, True)
                 rows, columns = _groups(linked)
+                if same:
+                    np.fill_diagonal(linked, False)
+                    rows = np.where(linked.any(1), rows, len(ids))
                 n = linked @ cy
                 out = [(ids[i], int(n[i]), ids[rows[i]]) for i in np.flatnonzero(rows < len(ids))]
                 if not same:
