@@ -8,6 +8,7 @@ each of which sorts the suffixes of its passages.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,8 +20,8 @@ from marketlake.llm import blocks, suffixes
 LENGTH = 50
 #: Strings filed together stand in one passage, if they follow one another; a passage has as many as a mask has bits.
 PASSAGE = 64
-#: Hashed length; a string of LENGTH bytes holds LENGTH - 15 of them.
-HASHED = 16
+#: Hashed length; a string of LENGTH bytes holds LENGTH - 23 of them.
+HASHED = 24
 #: Shards of passages for each shuffle partition: they bound the text that is sorted at once.
 PARTS = 4
 _U = np.uint64
@@ -36,10 +37,10 @@ def filed(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if len(data) < LENGTH:
         return np.empty(0, _U), np.empty(0, np.int64), np.empty(0, np.int64)
     h = np.frombuffer(data, np.uint8).astype(_U) + _U(1)
-    for step in (1, 2, 4, 8):
+    for step in (1, 2, 4, 8, HASHED - 16):
         h = _mixed(h[:-step] * _U(0x9E3779B97F4A7C15) + h[step:])
     width = LENGTH - HASHED + 1
-    for step in (1, 2, 4, 8, 16, width - 32):
+    for step in (1, 2, 4, 8, width - 16):
         h = np.minimum(h[:-step], h[step:])
     first = np.flatnonzero(np.append(True, h[1:] != h[:-1]))
     n = np.diff(np.append(first, len(h)))
@@ -77,47 +78,58 @@ def find(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
         found, n = np.unique(np.concatenate([*asked, *(a[r.column("many").to_numpy()] for a, r in zip(asked, requests, strict=True))]), return_counts=True)
         return [pa.table({"hash": a[np.isin(a, found[n > 1])]}) for a in asked]
 
-    def passages(table: pa.Table, replies: dict[int, pa.Table]) -> tuple[list[tuple], dict[int, dict[bytes, int]]]:
-        """(document, bytes, [(start, number, shard, passage)]), and by shard each passage's smallest document."""
+    def passages(table: pa.Table, replies: dict[int, pa.Table]) -> tuple[list[tuple], dict[int, dict[bytes, int]], dict[bytes, int]]:
+        """(document, bytes, [(start, number, shard, passage)]), by shard each passage's smallest document, and its hash."""
         known = [r.column("hash").to_numpy() for s, r in replies.items() if s < shards]
         known = np.sort(np.concatenate(known)) if known else np.empty(0, _U)
-        rows, least = [], {}
+        rows, least, hashed = [], {}, {}
         for k, data, h, first, n in documents(table):
             at = np.minimum(np.searchsorted(known, h), max(0, len(known) - 1))
             keep = known[at] == h if len(known) else np.zeros(len(h), bool)
             own = []
-            for s, m, shard in zip(first[keep].tolist(), n[keep].tolist(), (h[keep] % _U(shards)).tolist(), strict=True):
-                passage = data[s : s + m + LENGTH - 1]
+            for s, m, value in zip(first[keep].tolist(), n[keep].tolist(), h[keep].tolist(), strict=True):
+                passage, shard = data[s : s + m + LENGTH - 1], value % shards
+                hashed[passage] = value
                 of = least.setdefault(shard, {})
                 of[passage] = min(k, of.get(passage, k))
                 own.append((s, m, shard, passage))
             rows.append((k, data, own))
-        return rows, least
+        return rows, least, hashed
 
     def requests(table: pa.Table, replies: dict[int, pa.Table]) -> pa.Table:
-        least = passages(table, replies)[1]
-        asked = [blocks.dump(pa.table({"passage": pa.array(of.keys(), pa.binary()), "key": pa.array(of.values(), pa.int64())})) for of in least.values()]
+        _, least, hashed = passages(table, replies)
+        asked = [blocks.dump(pa.table({"passage": pa.array(of.keys(), pa.binary()), "key": pa.array(of.values(), pa.int64()), "hash": pa.array(map(hashed.__getitem__, of), pa.uint64())})) for of in least.values()]
         return pa.table({"shard": pa.array([shards + s for s in least], pa.int32()), "payload": pa.array(asked, pa.binary())})
 
     def sorted_out(requests: list[pa.Table]) -> list[pa.Table]:
-        """Which strings of each passage begin in a smaller document than its own smallest, as bits."""
+        """Which strings of each passage begin in a smaller document than its own smallest, as bits.
+
+        Equal passages are one. A passage that is the only one of its hash shares
+        strings with no other; the suffixes of all others are sorted.
+        """
         least: dict[bytes, int] = {}
+        of_hash: dict[int, set[bytes]] = defaultdict(set)
         asked = [(r.column("passage").to_pylist(), r.column("key").to_pylist()) for r in requests]
-        for strings, keys in asked:
+        for r, (strings, keys) in zip(requests, asked, strict=True):
             for p, k in zip(strings, keys, strict=True):
                 least[p] = min(k, least.get(p, k))
-        smallest, start = suffixes.smallest_owner(list(least), np.array(list(least.values())), LENGTH)
-        at = dict(zip(least, start.tolist(), strict=True))
-        out = []
+            for p, h in zip(strings, r.column("hash").to_pylist(), strict=True):
+                of_hash[h].add(p)
+        mixed = [p for ps in of_hash.values() if len(ps) > 1 for p in ps]
+        smallest, start = suffixes.smallest_owner(mixed, np.array([least[p] for p in mixed], np.int64), LENGTH)
+        at = dict(zip(mixed, start.tolist(), strict=True))
+        number, out = np.arange(PASSAGE)[None, :], []
         for strings, keys in asked:
-            begin, n = np.array([at[p] for p in strings]), np.array([len(p) - LENGTH + 1 for p in strings])
-            place = begin[:, None] + np.minimum(np.arange(PASSAGE)[None, :], n[:, None] - 1)
-            bits = (smallest[place] < np.array(keys)[:, None]) & (np.arange(PASSAGE)[None, :] < n[:, None])
+            begin = np.array([at.get(p, -1) for p in strings])[:, None]
+            n = np.array([len(p) - LENGTH + 1 for p in strings])[:, None]
+            alone = np.array([least[p] for p in strings])[:, None]
+            owner = np.where(begin < 0, alone, smallest[np.maximum(begin, 0) + np.minimum(number, n - 1) * (begin >= 0)])
+            bits = (owner < np.array(keys)[:, None]) & (number < n)
             out.append(pa.table({"bits": np.packbits(bits, axis=1, bitorder="little").view("<u8").ravel()}))
         return out
 
     def cut(table: pa.Table, replies: dict[int, pa.Table]) -> pa.Table:
-        rows, least = passages(table, replies)
+        rows, least, _ = passages(table, replies)
         bits = {shard: dict(zip(of, replies[shards + shard].column("bits").to_pylist(), strict=True)) for shard, of in least.items()}
         ranges, kept = [], []
         for k, data, own in rows:

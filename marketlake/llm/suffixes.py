@@ -14,7 +14,7 @@ LETTERS = 258
 def _joined(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Bytes as numbers from 2, a 1 after each string and a 0 at the end; where each string begins."""
     size = np.array([len(s) + 1 for s in strings], np.int64)
-    text = np.frombuffer(b"\0".join(strings) + b"\0\0", np.uint8).astype(np.int16) + 2
+    text = np.frombuffer(b"".join(s + b"\0" for s in strings) + b"\0", np.uint8).astype(np.int16) + 2
     start = np.cumsum(size) - size
     text[start + size - 1] = 1
     text[-1] = 0
@@ -132,6 +132,8 @@ def common_prefixes(text: np.ndarray, array: np.ndarray) -> np.ndarray:
 def smallest_owner(strings: list[bytes], owners: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """For each place in the joined strings, the smallest owner of the `length` bytes that begin there; where each string begins."""
     text, start = _joined(strings)
+    if not strings:
+        return np.full(len(text), np.iinfo(np.int64).max), start
     array = suffix_array(text)
     new = common_prefixes(text, array) < length
     new[0] = True
