@@ -35,8 +35,8 @@ SAMPLE_DOCS = 1000
 SAMPLE_IDS = 2048
 DICTIONARY_BYTES = 64 << 10
 PAYLOAD_BYTES = 4 << 20
-#: Words that a worker remembers; beyond it starts afresh.
-CACHE_WORDS = 400_000
+#: Entries that each of a worker's two memories holds; beyond it that memory starts afresh.
+CACHE_WORDS = 600_000
 _LETTERS = re.compile(r"([A-Za-z]+)([.,]?)")
 
 
@@ -70,8 +70,9 @@ class WordEncoder:
 
     def ids(self, text: str) -> bytes:
         """Little-endian ids of `width` bytes."""
-        if max(len(self.known), len(self.plain)) > CACHE_WORDS:
+        if len(self.known) > CACHE_WORDS:
             self.known = {"": b""}
+        if len(self.plain) > CACHE_WORDS:
             self.plain = {p: self.plain[p] for p in ("", ".", ",")}
         known, words = self.known, text.replace("\n", " ").split(" ")
         for word in set(words).difference(known):
