@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -335,3 +336,25 @@ def dq_outliers_approx(items: DataFrame, k: float = 1.5, threshold: float = 5, a
     q = items.agg(F.percentile_approx(cents, [0.25, 0.75], accuracy).alias("q")).first()["q"]
     q1, q3 = (float(q[0]), float(q[1])) if q else (None, None)
     return _outlier_row(items, q1, q3, k, "outliers_price", threshold)
+
+
+#: Latitude and longitude of the country's bounding box, islands included.
+COUNTRY_LAT, COUNTRY_LNG = ("-33.75", "5.27"), ("-73.99", "-28.84")
+
+
+def outlying_points(geolocation: DataFrame, lat=COUNTRY_LAT, lng=COUNTRY_LNG, margin: int = 1) -> DataFrame:
+    """Zip prefixes with points more than ``margin`` degrees outside the box: points, outliers, outlier_pct."""
+    def outside(column: str, box: tuple[str, str]) -> Column:
+        low, high = (F.lit(Decimal(edge)) for edge in box)
+        return (F.col(column) < low - margin) | (F.col(column) > high + margin)
+
+    counts = geolocation.groupBy("zip_code_prefix").agg(
+        F.count(F.lit(1)).alias("points"), F.count_if(outside("lat", lat) | outside("lng", lng)).alias("outliers"))
+    return counts.where("outliers > 0").withColumn("outlier_pct", 100.0 * F.col("outliers") / F.col("points"))
+
+
+def outlying_points_check(found: DataFrame, as_of) -> DataFrame:
+    """Soft: map points far outside the country, from the rows of ``outlying_points``."""
+    m = found.agg(F.coalesce(F.sum("outliers"), F.lit(0)).alias("a"))
+    return check_row(m, F.col("a"), "geolocation_outliers", "ods.geolocation", "soft", 0,
+                     "points far outside the country").withColumn("checked_at", _ts(as_of))

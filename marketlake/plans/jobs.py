@@ -105,34 +105,38 @@ ADDRESS = {
 }
 
 
-def _address_history(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Merge loads newer than the stored watermark into the stored type-2 history."""
-    ctx = Context(spark, data_dir)
+def _address_rows(ctx: Context, name: str) -> DataFrame:
     e = schemas.BY_NAME[name]
-    key, tracked = e.key[0], ADDRESS[name]
-    table, marks = f"dim/{name}_history", "meta/history_watermarks"
-    rows = ctx.raw[name].select(*e.columns, "_ingested_at").where(F.col(key).isNotNull())
-    mark = None
-    if ctx.store.exists(table) and ctx.store.exists(marks):
-        got = ctx.store.read(marks).where(F.col("entity") == name).first()
-        mark = got["watermark"] if got else None
-    if mark is None:
-        hist = dimensions.scd2_versions(rows, key, e.columns, tracked)
-    else:
-        new_rows = rows.where(F.col("_ingested_at") > F.lit(mark))
-        hist = dimensions.scd2_merge(ctx.store.read(table), new_rows, key, e.columns, tracked)
-    out = ctx.store.replace(table, hist)
-    latest = rows.agg(F.lit(name).alias("entity"), F.max("_ingested_at").alias("watermark"))
-    ctx.store.upsert(marks, latest, "entity")
-    return out
+    return ctx.raw[name].select(*e.columns, "_ingested_at").where(F.col(e.key[0]).isNotNull())
+
+
+def address_versions(ctx: Context, name: str) -> DataFrame:
+    """Type-2 address history of customers or sellers over all loads."""
+    e = schemas.BY_NAME[name]
+    return dimensions.scd2_versions(_address_rows(ctx, name), e.key[0], e.columns, ADDRESS[name])
+
+
+def merge_address_history(ctx: Context, name: str) -> DataFrame:
+    """Merge the loads since the stored history's last version into it.
+
+    Loads after that version changed no address, so merging them again
+    changes nothing and a lost or repeated run needs no repair.
+    """
+    e = schemas.BY_NAME[name]
+    table = f"dim/{name}_history"
+    last = ctx.store.read(table).agg(F.max("valid_from")).first()[0] if ctx.store.exists(table) else None
+    if last is None:
+        return ctx.store.replace(table, address_versions(ctx, name))
+    new_rows = _address_rows(ctx, name).where(F.col("_ingested_at") > F.lit(last))
+    return ctx.store.replace(table, dimensions.scd2_merge(ctx.store.read(table), new_rows, e.key[0], e.columns, ADDRESS[name]))
 
 
 def scd2_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _address_history(spark, data_dir, "customers")
+    return merge_address_history(Context(spark, data_dir), "customers")
 
 
 def scd2_seller_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _address_history(spark, data_dir, "sellers")
+    return merge_address_history(Context(spark, data_dir), "sellers")
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,7 +319,7 @@ def load_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = Context(spark, data_dir)
     kept = {e.name: ctx.parts(e.name).latest_raw for e in schemas.ALL}
     df = audit.load_watermarks(ctx.raw_map(), kept)
-    return ctx.store.upsert("meta/watermarks", df, ["layer", "entity", "ds_utc"])
+    return ctx.store.replace("meta/watermarks", df)  # a row sent again leaves its old date
 
 
 def lineage_edges(spark: SparkSession, data_dir: str, ds=LINEAGE_DS) -> DataFrame:

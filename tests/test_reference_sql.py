@@ -5,13 +5,13 @@ import os
 import pytest
 
 from marketlake import oracle
-from marketlake.plans import incremental, jobs, pipeline
+from marketlake.plans import incremental, jobs, pipeline, sales
 
 from .compare import duckdb_over, rows_equal
 
 
 def job(name):
-    for module in (jobs, pipeline, incremental):
+    for module in (jobs, pipeline, incremental, sales):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)

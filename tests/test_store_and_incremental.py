@@ -134,3 +134,18 @@ def test_fact_date_refresh_keeps_orders_without_purchase_time(spark, tmp_path):
         stored, full = (sorted(map(str, c.store.read(table).select(*rebuilt.store.read(table).columns).collect())) for c in (contexts[1], rebuilt))
         assert stored == full
     assert rebuilt.store.read("quarantine").count() == 2
+
+
+def test_address_history_is_merged_again_without_change(spark, tmp_path):
+    def seller(name, city, day):
+        return dict(seller_id=name, seller_zip_code_prefix="1", seller_city=city, seller_state="SP", _ingested_at=at(day))
+
+    first = [seller("moves", "a", 0), seller("stays", "a", 0), seller("stays", "a", 2)]
+    later = [seller("moves", "b", 4), seller("new", "c", 5), seller("stays", "a", 6)]
+    for load, rows in enumerate((first, first + later)):
+        _write_raw(spark, f"{tmp_path}/{load}", {"sellers": raw(spark, schemas.SELLERS, rows)})
+        ctx = Context(spark, f"{tmp_path}/{load}", f"{tmp_path}/stored")
+        for _ in range(2):
+            merged = jobs.merge_address_history(ctx, "sellers")
+        assert sorted(map(str, merged.collect())) == sorted(map(str, jobs.address_versions(ctx, "sellers").select(merged.columns).collect()))
+    assert merged.count() == 4
