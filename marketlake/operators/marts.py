@@ -10,8 +10,6 @@ joins), then per day, which Spark combines map-side before a tiny shuffle.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +17,6 @@ from marketlake.functions.casts import MONEY_TYPE
 from marketlake.functions.dates import date_spine, in_range, utc_day
 from marketlake.functions.money import mean_cents_half_up, to_cents
 
-KPI_START, KPI_END = dt.date(2023, 1, 1), dt.date(2024, 12, 31)
-FUNNEL_START, FUNNEL_END = dt.date(2023, 1, 1), dt.date(2025, 3, 31)
-
 KPI_COLUMNS = ("ds_utc", "orders", "gmv", "aov", "avg_delivery_days", "delay_rate", "avg_review",
                "negative_review_ratio")
 
@@ -77,7 +72,7 @@ def _finish_kpi(spark: SparkSession, per_day: DataFrame, start, end) -> DataFram
 
 
 def kpi_daily(spark: SparkSession, fact: DataFrame, orders: DataFrame | None,
-              start=KPI_START, end=KPI_END) -> DataFrame:
+              start, end) -> DataFrame:
     """Sales, delivery, lateness and review measures by purchase day, per item.
 
     Over items of orders whose status is exactly 'delivered'. Means and rates
@@ -101,7 +96,7 @@ def kpi_daily(spark: SparkSession, fact: DataFrame, orders: DataFrame | None,
 
 
 def kpi_daily_per_order(spark: SparkSession, fact: DataFrame, orders: DataFrame | None,
-                        start=KPI_START, end=KPI_END) -> DataFrame:
+                        start, end) -> DataFrame:
     """The KPI mart with every delivered order weighing once.
 
     An order's total is the sum of its items with both price and freight; its
@@ -159,7 +154,7 @@ def cohort_monthly_retention(orders: DataFrame, customers: DataFrame, ds, mode:
                         retention.alias("retention"))
 
 
-def funnel_daily(spark: SparkSession, orders: DataFrame, start=FUNNEL_START, end=FUNNEL_END) -> DataFrame:
+def funnel_daily(spark: SparkSession, orders: DataFrame, start, end) -> DataFrame:
     """Orders placed, approved and delivered per day, each on its own date."""
     events = orders.select(F.explode(F.array(
         F.struct(utc_day(F.col("order_purchase_ts")).alias("d"), F.lit(0).alias("k")),
@@ -192,7 +187,7 @@ def payment_mix_daily(payments: DataFrame, orders: DataFrame, start=None, end=No
             .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").cast(MONEY_TYPE).alias("amount")))
 
 
-def payment_approval_daily(spark: SparkSession, orders: DataFrame, start=KPI_START, end=KPI_END) -> DataFrame:
+def payment_approval_daily(spark: SparkSession, orders: DataFrame, start, end) -> DataFrame:
     """Share of a day's orders with any approval time; NULL on a day without orders."""
     day = utc_day(F.col("order_purchase_ts"))
     per_day = (orders.select(day.alias("ds_utc"), "order_approved_ts")

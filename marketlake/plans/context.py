@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlake import schemas
 from marketlake.operators import audit, conform
-from marketlake.session import ensure_utc, warehouse_for
+from marketlake.session import checkpoint_root, ensure_utc, warehouse_for
 from marketlake.sources.raw import RawTables
 from marketlake.sources.store import TableStore
 
@@ -23,6 +23,7 @@ class Context:
 
     def __init__(self, spark: SparkSession, data_dir: str, warehouse: str | None = None):
         ensure_utc(spark)
+        checkpoint_root(spark)
         self.spark = spark
         self.data_dir = data_dir
         self.raw = RawTables(spark, data_dir)

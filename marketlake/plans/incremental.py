@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.functions.casts import MONEY_TYPE
 from marketlake.functions.dates import as_date, in_range, utc_day
 from marketlake.operators import fact, marts
-from marketlake.plans import jobs
+from marketlake.plans import daily_marts, jobs
 from marketlake.plans.context import QUARANTINE, Context
 
 FACT_DS = dt.date(2024, 11, 29)
@@ -83,3 +86,67 @@ def fact_incremental(spark, data_dir: str) -> DataFrame:
 
 def mart_backfill(spark, data_dir: str) -> DataFrame:
     return backfill_kpi(Context(spark, data_dir), BACKFILL_START, BACKFILL_END)
+
+
+def _measures(name: str, mart: DataFrame) -> DataFrame:
+    """One row per measure of a mart's rows."""
+    group = daily_marts.GROUPS[name]
+    measures = [c for c in mart.columns if c not in ("ds_utc", group)]
+    rows = mart.select(F.lit(name).alias("mart"), "ds_utc", F.col(group).alias("group_key") if group else F.lit("").alias("group_key"),
+                       *(F.col(c).cast("double").alias(c) for c in measures))
+    return rows.unpivot(["mart", "ds_utc", "group_key"], measures, "measure", "value")
+
+
+def daily_marts_backfill(spark, data_dir: str, start=BACKFILL_START, end=BACKFILL_END) -> DataFrame:
+    """Replace a range of days in all five daily marts; returns their stored measures, one per row."""
+    days = [start + dt.timedelta(days=n) for n in range((end - start).days + 1)]
+    stored = jobs.rebuild_marts(Context(spark, data_dir), days)
+    return reduce(DataFrame.unionByName, (_measures(name, mart) for name, mart in stored.items()))
+
+
+def rebuild_late_days(ctx: Context, days: Collection[dt.date]) -> dict[str, DataFrame]:
+    """Replace these days, and the rows without a purchase time, in the stored fact and the marts.
+
+    Every stored table is then compared with a full build over all rows;
+    RuntimeError if one differs. Returns the stored tables by name.
+    """
+    orders = ctx.conformed("orders").checkpoint()
+    parts = fact.fact_parts(ctx.conformed("order_items"), orders, ctx.conformed("reviews"), ctx.conformed("payments"))
+    whole = parts.fact.withColumn("ds_utc", utc_day(F.col("order_purchase_ts"))).checkpoint()
+    ctx.write_quarantine(jobs.FACT_SOURCE, jobs.fact_quarantine(parts.quarantined))
+    late = F.col("ds_utc").isNull() | F.col("ds_utc").isin(*days)
+    ctx.store.replace_partitions(jobs.FACT, jobs.with_fact_partition(whole.where(late)), "ds_utc", [*days, None])
+    built = daily_marts.build(ctx, whole.drop("ds_utc"), orders, ctx.conformed("payments"))
+    daily_marts.replace_days(ctx, built, days)
+    stored = {"fact": ctx.store.read(jobs.FACT)} | {name: ctx.store.read(f"gold/{name}") for name in built}
+    for name, full in ({"fact": whole} | built).items():
+        table = stored[name].select(full.columns)
+        if not table.exceptAll(full).isEmpty() or not full.exceptAll(table).isEmpty():
+            raise RuntimeError(f"{name}: the rebuilt days don't add up to a full build")
+    return stored
+
+
+def fact_rebuild_days(spark, data_dir: str, cutoff=jobs.MERGE_CUTOFF) -> DataFrame:
+    """Bring a fact and marts built before ``cutoff`` up to date; returns each rebuilt day's main figures.
+
+    The tables have a warehouse folder of their own, so those of the daily run stay as they are.
+    """
+    ctx = Context(spark, data_dir, f"{Context(spark, data_dir).store.root}/rebuilt")
+    early = ctx.before(cutoff)
+    known = jobs.write_fact(early, jobs.fact_frame(early)).drop("ds_utc")
+    for name, mart in daily_marts.build(early, known, early.conformed("orders"), early.conformed("payments")).items():
+        ctx.store.replace(f"gold/{name}", mart)
+    days = jobs.late_days(ctx, cutoff)
+    stored = rebuild_late_days(ctx, days)
+    figures = [
+        stored["fact"].groupBy("ds_utc").agg(F.count(F.lit(1)).alias("fact_rows")),
+        stored["kpi_daily"].select("ds_utc", F.col("orders").alias("kpi_orders"), "gmv", "avg_review"),
+        stored["funnel_daily"],
+        stored["payment_approval_daily"],
+        stored["payment_mix_daily"].groupBy("ds_utc").agg(F.sum("amount").cast(MONEY_TYPE).alias("paid")),
+        stored["delay_top_seller_daily"].groupBy("ds_utc").agg(F.count(F.lit(1)).alias("seller_groups")),
+    ]
+    out = spark.createDataFrame([(day,) for day in days], "ds_utc date")
+    for figure in figures:
+        out = out.join(figure, "ds_utc", "left")
+    return out.fillna(0, ["fact_rows", "seller_groups"])

@@ -11,6 +11,7 @@ operators, so a caller can run the same job for another day.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from marketlake import schemas
 from marketlake.functions.dates import utc_day
 from marketlake.operators import (audit, changes, constraints, conform, customers, dimensions, fact, history,
                                   marts, merge, models, monitoring, quality)
+from marketlake.plans import daily_marts
 from marketlake.plans.context import Context
 from marketlake.sources.raw import raw_path
 
@@ -230,13 +232,13 @@ def fact_order_item(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = Context(spark, data_dir)
-    df = marts.kpi_daily(spark, fact_frame(ctx, ("order_status",)).fact, None)
+    df = marts.kpi_daily(spark, fact_frame(ctx, ("order_status",)).fact, None, *daily_marts.KPI_DAYS)
     return ctx.store.upsert("gold/kpi_daily", df, "ds_utc")
 
 
 def kpi_daily_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = Context(spark, data_dir)
-    return marts.kpi_daily_per_order(spark, fact_frame(ctx, ("order_status",)).fact, None)
+    return marts.kpi_daily_per_order(spark, fact_frame(ctx, ("order_status",)).fact, None, *daily_marts.KPI_DAYS)
 
 
 def cohort_monthly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,7 +255,7 @@ def cohort_retention_sized(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = Context(spark, data_dir)
-    return ctx.store.upsert("gold/funnel_daily", marts.funnel_daily(spark, ctx.conformed("orders")), "ds_utc")
+    return ctx.store.upsert("gold/funnel_daily", marts.funnel_daily(spark, ctx.conformed("orders"), *daily_marts.FUNNEL_DAYS), "ds_utc")
 
 
 def payment_mix_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,19 +267,19 @@ def payment_mix_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         F.to_json(F.struct(*pays.columns), {"ignoreNullFields": "false"}).alias("payload"))
     ctx.write_quarantine("gold.payment_mix_daily", untyped)
     df = marts.payment_mix_daily(pays, ctx.conformed("orders"))
-    return ctx.store.upsert("gold/payment_mix_daily", df, ["ds_utc", "payment_type"])
+    return ctx.store.replace("gold/payment_mix_daily", df)
 
 
 def payment_approval_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = Context(spark, data_dir)
-    df = marts.payment_approval_daily(spark, ctx.conformed("orders"))
+    df = marts.payment_approval_daily(spark, ctx.conformed("orders"), *daily_marts.KPI_DAYS)
     return ctx.store.upsert("gold/payment_approval_daily", df, "ds_utc")
 
 
 def delay_top_seller_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = Context(spark, data_dir)
     df = marts.delay_top_seller_daily(fact_frame(ctx).fact)
-    return ctx.store.upsert("gold/delay_top_seller_daily", df, ["ds_utc", "seller_id"])
+    return ctx.store.replace("gold/delay_top_seller_daily", df)
 
 
 # -- constraints and audit ------------------------------------------------------------
@@ -363,11 +365,28 @@ def replayed_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.replayed_rows_report(Context(spark, data_dir).raw_map())
 
 
-def late_update_rebuild(spark: SparkSession, data_dir: str, cutoff=MERGE_CUTOFF) -> DataFrame:
-    ctx = Context(spark, data_dir)
+def late_days(ctx: Context, cutoff) -> list[dt.date]:
+    """Days that rows ingested since ``cutoff`` changed; a list no longer than the calendar."""
     before = ctx.before(cutoff)
     names = ("orders", "order_items", "payments", "reviews")
-    return changes.late_update_rebuild({n: before.conformed(n) for n in names}, {n: ctx.conformed(n) for n in names})
+    days = changes.late_update_rebuild({n: before.conformed(n) for n in names}, {n: ctx.conformed(n) for n in names})
+    return [r["ds_utc"] for r in days.collect()]
+
+
+def rebuild_marts(ctx: Context, days: Collection[dt.date]) -> dict[str, DataFrame]:
+    """Recompute these days of the five daily marts from all rows; returns their stored rows."""
+    orders = ctx.conformed("orders").checkpoint()
+    bought = fact.fact_parts(ctx.conformed("order_items"), orders, ctx.conformed("reviews"), ctx.conformed("payments")).fact
+    bought = bought.where(utc_day(F.col("order_purchase_ts")).isin(*days)).checkpoint()
+    return daily_marts.replace_days(ctx, daily_marts.build(ctx, bought, orders, ctx.conformed("payments")), days)
+
+
+def late_update_rebuild(spark: SparkSession, data_dir: str, cutoff=MERGE_CUTOFF) -> DataFrame:
+    """Rebuild the daily marts for the days that late rows changed; returns the days."""
+    ctx = Context(spark, data_dir)
+    days = late_days(ctx, cutoff)
+    rebuild_marts(ctx, days)
+    return spark.createDataFrame([(day,) for day in days], "ds_utc date")
 
 
 # -- quality checks ----------------------------------------------------------------------
@@ -466,7 +485,7 @@ def dq_outliers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_history_frame(ctx: Context) -> DataFrame:
     return history.dq_check_history(ctx.spark, ctx.conformed("orders"), ctx.conformed("order_items"),
-                                     ctx.conformed("payments"), ctx.conformed("reviews"))
+                                     ctx.conformed("payments"), ctx.conformed("reviews"), *daily_marts.KPI_DAYS)
 
 
 def dq_check_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from marketlake import schemas
 from marketlake.operators import conform, marts, quality
 from marketlake.operators.quality import orphan_count
-from marketlake.plans import jobs
+from marketlake.plans import daily_marts, jobs
 from marketlake.plans.context import Context
 from marketlake.schemas import Entity
 
@@ -29,7 +29,7 @@ LOAD_STATS = ("entity", "rows_in", "rows_dropped", "rows_quarantined", "rows_sup
 class LoadResult:
     stats: DataFrame
     tables: dict[str, DataFrame]  # published conformed tables
-    results: DataFrame | None = None  # quality results of the run (core load only)
+    blocked: bool = False  # a hard quality check failed (core load only)
 
 
 def _row_flow(ctx: Context, e: Entity) -> DataFrame:
@@ -64,7 +64,8 @@ def core_load(ctx: Context, as_of=jobs.SUITE_AS_OF) -> LoadResult:
 
     Each entity's quarantine is replaced and its conformed table staged; the
     seven pipeline checks run on the staged tables and are saved; then the
-    tables are published.
+    tables are published. ``blocked`` tells callers that a hard check failed, so
+    that no fact or mart may be built on these tables as they are.
     """
     staged = {}
     for e in schemas.CORE:
@@ -73,7 +74,7 @@ def core_load(ctx: Context, as_of=jobs.SUITE_AS_OF) -> LoadResult:
     frames = {n: ctx.store.read_version(f"ods/{n}", m) for n, m in staged.items()}
     checks = quality.dq_suite(frames["orders"], frames["order_items"], frames["payments"], frames["reviews"],
                               ctx.raw["orders"], as_of)
-    results = jobs.save_results(ctx, checks, jobs.run_id(as_of))
+    blocked = not quality.hard_failures(jobs.save_results(ctx, checks, jobs.run_id(as_of))).isEmpty()
     tables = {n: ctx.store.publish(f"ods/{n}", m) for n, m in staged.items()}
     orphans = {
         "orders": orphan_count(tables["orders"], tables["customers"], "customer_id"),
@@ -82,7 +83,7 @@ def core_load(ctx: Context, as_of=jobs.SUITE_AS_OF) -> LoadResult:
         "reviews": orphan_count(tables["reviews"], tables["orders"], "order_id"),
     }
     stats = _union([_stats(ctx, e, tables[e.name], orphans.get(e.name)) for e in schemas.CORE])
-    return LoadResult(stats, tables, results)
+    return LoadResult(stats, tables, blocked)
 
 
 def dimension_load(ctx: Context, items: DataFrame | None = None) -> LoadResult:
@@ -99,49 +100,45 @@ def dimension_load(ctx: Context, items: DataFrame | None = None) -> LoadResult:
     return LoadResult(stats, tables)
 
 
-class HardGateFailed(RuntimeError):
-    """A hard quality check failed; fact and marts were not written."""
+def _hold_back(ctx: Context, name: str, held: DataFrame, rest: DataFrame, reason: str) -> DataFrame:
+    """Move conformed rows to quarantine; returns the table without them."""
+    rows = held.select(F.lit(f"ods.{name}").alias("src_table"), F.lit(None).cast("date").alias("ds_utc"),
+                       F.lit(None).cast("string").alias("_batch_id"), F.lit(reason).alias("reason"),
+                       F.to_json(F.struct(*held.columns), {"ignoreNullFields": "false"}).alias("payload"))
+    ctx.write_quarantine(f"ods.{name}", rows)
+    return ctx.store.replace(f"ods/{name}", rest.select(held.columns))
 
 
-def daily_run(ctx: Context, enforce_gate: bool = True) -> DataFrame:
+def daily_run(ctx: Context, as_of=jobs.SUITE_AS_OF, cohort_ds=jobs.COHORT_DS, kpi_days=daily_marts.KPI_DAYS,
+              funnel_days=daily_marts.FUNNEL_DAYS) -> DataFrame:
     """Run every stage in order; returns ``(table_name, rows)`` per table written.
 
-    With ``enforce_gate`` a failed hard check stops the run after the quality
-    results are saved, and the fact and marts keep their previous versions.
+    Items whose order isn't conformed and reviews without a score wait in
+    quarantine; the checks then judge the rest. A failed hard check stops the
+    run after the results of ``as_of`` are saved, and the fact and marts keep
+    their previous versions. Each run conforms all raw rows again, so a held
+    item returns once its order has arrived.
     """
-    spark = ctx.spark
-    written: list[tuple[str, DataFrame]] = []
-    core = core_load(ctx)
-    written += [(f"conform_{n}", t) for n, t in core.tables.items()]
-    dims = dimension_load(ctx, core.tables["order_items"])
-    written += [(f"conform_{n}", t) for n, t in dims.tables.items()]
-    quarantined = ctx.store.read("quarantine").where(F.col("src_table").isin(*[e.raw_table for e in schemas.ALL]))
-    written += [("quarantine_rows", quarantined), ("dq_suite", core.results)]
-    blocking = quality.hard_failures(core.results).count()
-    if not (enforce_gate and blocking):
-        t = core.tables
+    t = core_load(ctx, as_of).tables
+    t |= dimension_load(ctx, t["order_items"]).tables
+    known = t["orders"].select("order_id")
+    items, reviews = t["order_items"], t["reviews"]
+    t["order_items"] = _hold_back(ctx, "order_items", items.join(known, "order_id", "left_anti").select(items.columns),
+                                  items.join(known, "order_id", "left_semi"), "orphan:order_id")
+    t["reviews"] = _hold_back(ctx, "reviews", reviews.where("review_score is null"),
+                              reviews.where("review_score is not null"), "not_null:review_score")
+    written = {f"conform_{name}": table for name, table in t.items()}
+    checks = quality.dq_suite(t["orders"], t["order_items"], t["payments"], t["reviews"], ctx.raw["orders"], as_of)
+    if quality.hard_failures(jobs.save_results(ctx, checks, jobs.run_id(as_of))).isEmpty():
         parts = jobs.fact.fact_parts(t["order_items"], t["orders"], t["reviews"], t["payments"])
-        fact = jobs.write_fact(ctx, parts).drop("ds_utc")
-        written.append(("fact_order_item", fact))
-        orders = t["orders"]
-        gold = [
-            ("kpi_daily", ctx.store.upsert("gold/kpi_daily", marts.kpi_daily(spark, fact, orders), "ds_utc")),
-            ("cohort_monthly_retention", ctx.store.insert_new(
-                "gold/cohort_monthly_retention",
-                marts.cohort_monthly_retention(orders, t["customers"], jobs.COHORT_DS),
-                ["ds_utc", "cohort_month", "active_month"])),
-            ("funnel_daily", ctx.store.upsert("gold/funnel_daily", marts.funnel_daily(spark, orders), "ds_utc")),
-            ("payment_mix_daily", ctx.store.upsert("gold/payment_mix_daily",
-                                                   marts.payment_mix_daily(t["payments"], orders),
-                                                   ["ds_utc", "payment_type"])),
-            ("payment_approval_daily", ctx.store.upsert("gold/payment_approval_daily",
-                                                        marts.payment_approval_daily(spark, orders), "ds_utc")),
-            ("delay_top_seller_daily", ctx.store.upsert("gold/delay_top_seller_daily",
-                                                        marts.delay_top_seller_daily(fact), ["ds_utc", "seller_id"])),
-        ]
-        written += gold
-    counts = [df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows")) for name, df in written]
-    return _union(counts)
+        sold = jobs.write_fact(ctx, parts).drop("ds_utc")
+        written["fact_order_item"] = sold
+        cohorts = marts.cohort_monthly_retention(t["orders"], t["customers"], cohort_ds)
+        stored = ctx.store.insert_new("gold/cohort_monthly_retention", cohorts, ["ds_utc", "cohort_month", "active_month"])
+        written["cohort_monthly_retention"] = stored.where(F.col("ds_utc") == F.lit(cohort_ds))
+        for name, mart in daily_marts.build(ctx, sold, t["orders"], t["payments"], kpi_days, funnel_days).items():
+            written[name] = ctx.store.replace(f"gold/{name}", mart)
+    return _union([df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows")) for name, df in written.items()])
 
 
 def conform_core_load(spark, data_dir: str) -> DataFrame:

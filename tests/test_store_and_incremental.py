@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketlake import schemas
 from marketlake.operators import dimensions, merge, quality
 from marketlake.plans.context import Context
-from marketlake.plans import incremental, jobs
+from marketlake.plans import incremental, jobs, pipeline
 from marketlake.sources.store import TableStore
 
 from .builders import at, raw
@@ -149,3 +149,43 @@ def test_address_history_is_merged_again_without_change(spark, tmp_path):
             merged = jobs.merge_address_history(ctx, "sellers")
         assert sorted(map(str, merged.collect())) == sorted(map(str, jobs.address_versions(ctx, "sellers").select(merged.columns).collect()))
     assert merged.count() == 4
+
+
+def test_late_days_are_rebuilt_in_fact_and_marts(spark, tmp_path):
+    def order(name, purchase, day, delivered=""):
+        return dict(order_id=name, customer_id="c", order_status="delivered", order_purchase_timestamp=purchase,
+                    order_delivered_customer_date=delivered, _ingested_at=at(day))
+
+    def payment(name, kind, day):
+        return dict(order_id=name, payment_sequential="1", payment_type=kind, payment_installments="1", payment_value="2", _ingested_at=at(day))
+
+    orders = [order("same", "2024-05-01 10:00:00", 0), order("moves", "2024-05-02 10:00:00", 0), order("undated", "", 0),
+              order("moves", "2024-05-04 10:00:00", 9, "2024-05-06 10:00:00"), order("undated", "2024-05-05 10:00:00", 9)]
+    names = ("same", "moves", "undated")
+    items = [dict(order_id=name, order_item_id="1", product_id="p", seller_id="s", price="1", freight_value="1") for name in names]
+    payments = [payment(name, "voucher", 0) for name in names] + [payment("same", "boleto", 9)]
+    empty = {n: raw(spark, schemas.BY_NAME[n], []) for n in schemas.BY_NAME}
+    _write_raw(spark, str(tmp_path / "raw"), empty | {
+        "orders": raw(spark, schemas.ORDERS, orders), "order_items": raw(spark, schemas.ORDER_ITEMS, items),
+        "payments": raw(spark, schemas.PAYMENTS, payments)})
+    rows = {r["ds_utc"].day: r for r in incremental.fact_rebuild_days(spark, str(tmp_path / "raw"), at(5)).collect()}
+    assert {day: r["fact_rows"] for day, r in rows.items()} == {1: 1, 2: 0, 4: 1, 5: 1, 6: 0}
+    assert [rows[day]["placed"] for day in (1, 2, 4, 5)] == [1, 0, 1, 1] and rows[6]["delivered"] == 1
+    assert rows[2]["paid"] is None and rows[4]["paid"] == 2
+
+
+def test_daily_run_holds_items_until_their_order_arrives(spark, tmp_path):
+    def order(name, day):
+        return dict(order_id=name, customer_id="c", order_status="delivered", order_purchase_timestamp="2025-01-02 10:00:00", _ingested_at=at(day))
+
+    items = [dict(order_id=name, order_item_id="1", product_id="p", seller_id="s", price="1", freight_value="1") for name in ("known", "late")]
+    empty = {n: raw(spark, schemas.BY_NAME[n], []) for n in schemas.BY_NAME}
+    days = (dt.date(2025, 1, 1), dt.date(2025, 1, 3))
+    for load, orders in enumerate(([order("known", 0)], [order("known", 0), order("late", 1)])):
+        _write_raw(spark, f"{tmp_path}/{load}", empty | {"orders": raw(spark, schemas.ORDERS, orders), "order_items": raw(spark, schemas.ORDER_ITEMS, items)})
+        ctx = Context(spark, f"{tmp_path}/{load}", f"{tmp_path}/stored")
+        written = {r["table_name"]: r["rows"] for r in pipeline.daily_run(ctx, at(load), days[0], days, days).collect()}
+        assert len(written) == 16 and written["fact_order_item"] == written["conform_order_items"] == load + 1
+        assert ctx.store.read("quarantine").where("src_table = 'ods.order_items'").count() == 1 - load
+    assert ctx.store.read("gold/kpi_daily").where("orders = 2").count() == 1
+    assert ctx.store.read(jobs.DQ_RESULTS).select("checked_at").distinct().count() == 2
