@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -43,12 +44,19 @@ def start_file_ingest(spark: SparkSession, landing: str, calendar: DataFrame, st
 
 def ingest_available(spark: SparkSession, landing: str, calendar: DataFrame, store: TableStore, checkpoint: str,
                      entities: Sequence[Entity] = schemas.ALL, max_files_per_trigger: int | None = None) -> None:
-    """Run the file streams of several tables until no new file remains."""
-    for e in entities:
-        q = start_file_ingest(spark, landing, calendar, store, checkpoint, e, max_files_per_trigger)
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise RuntimeError(f"ingest of {e.raw_table} failed") from q.exception()
+    """Run the file streams of several tables side by side until no new file remains.
+
+    A failed stream doesn't stop the others; RuntimeError names it at the end.
+    """
+    streams = {e.raw_table: start_file_ingest(spark, landing, calendar, store, checkpoint, e, max_files_per_trigger) for e in entities}
+    failed = {}
+    for table, stream in streams.items():
+        try:
+            stream.awaitTermination()
+        except StreamingQueryException as e:
+            failed[table] = e
+    if failed:
+        raise RuntimeError(f"ingest of {', '.join(failed)} failed") from next(iter(failed.values()))
 
 
 def loaded_counts(store: TableStore, entities: Sequence[Entity] = schemas.ALL) -> DataFrame:
