@@ -3,7 +3,9 @@
 A document is the multiset of its five-word shingles. Darts with hashed places
 are thrown at the region that each shingle and its weight span; every
 coordinate of the signature keeps its earliest dart. Documents that agree in a
-band of coordinates are compared exactly.
+band of coordinates are candidates: first each with the lowest and highest of
+its band, which settles groups of copies, then all that are still in different
+classes. Candidates are compared exactly.
 """
 
 from __future__ import annotations
@@ -23,6 +25,10 @@ SIMILARITY = 0.8
 #: With 24 bands of 4 coordinates, a pair at the limit is missed once in 300,000.
 BANDS, ROWS = 24, 4
 COORDINATES = BANDS * ROWS
+#: Equal coordinates that a pair needs to be compared in full; at the limit 77 are expected, and fewer than 57 come once in a million pairs.
+EQUAL_COORDINATES = 57
+#: Documents of a band that one comparison holds on either side.
+BLOCK_DOCS = 512
 _BASE = 0x9E3779B97F4A7C15
 _U = np.uint64
 #: How many darts fall into a region of area 1: cumulated Poisson chances, in 2**-64.
@@ -110,14 +116,16 @@ def bands(sign: np.ndarray) -> np.ndarray:
 
 
 def _profiles(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Per text with words: its key, a hash of its words in order, and its band hashes."""
+    """Per text with words: its key, its band hashes, and its signature in 32 bits a coordinate."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(k, bands(signature(*s))) for k, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True) if len((s := shingles(t))[0])]
-            yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in rows], batch.schema.field(0).type), pa.array([b.tolist() for _, b in rows], pa.list_(pa.int64()))], ["id", "bands"])
+            signed = [(k, signature(*s)) for k, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True) if len((s := shingles(t))[0])]
+            ids = pa.array([k for k, _ in signed], batch.schema.field(0).type)
+            short = pa.array([(s >> _U(32)).astype("<u4").tobytes() for _, s in signed], pa.binary())
+            yield pa.RecordBatch.from_arrays([ids, pa.array([bands(s).tolist() for _, s in signed], pa.list_(pa.int64())), short], ["id", "bands", "signature"])
 
-    return docs.select(key, text).mapInArrow(run, f"id {docs.schema[key].dataType.simpleString()}, bands array<long>")
+    return docs.select(key, text).mapInArrow(run, f"id {docs.schema[key].dataType.simpleString()}, bands array<long>, signature binary")
 
 
 def _multisets(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -150,26 +158,89 @@ def _similar(pairs: DataFrame, similarity: float) -> DataFrame:
     return pairs.mapInArrow(run, pairs.select("a", "b").schema)
 
 
+def _verified(pairs: DataFrame, docs: DataFrame, key: str, text: str, similarity: float) -> DataFrame:
+    """Those of the pairs (a, b) whose texts reach the similarity."""
+    needed = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    elements = _multisets(docs.join(needed, docs[key] == needed["id"], "left_semi"), key, text).checkpoint()
+    both = pairs.join(elements.select(F.col("id").alias("a"), F.col("elements").alias("x")), "a").join(elements.select(F.col("id").alias("b"), F.col("elements").alias("y")), "b")
+    return _similar(both, similarity).checkpoint()
+
+
+def _alike(block: pa.Table) -> pa.Table:
+    """Pairs of a block with enough equal coordinates, of different classes and not both of one side."""
+    ids, classes, side = block.column("id").combine_chunks(), block.column("class").combine_chunks().dictionary_encode().indices.to_numpy(), block.column("own").to_numpy()
+    signs = np.frombuffer(b"".join(block.column("signature").to_pylist()), "<u4").reshape(len(ids), COORDINATES)
+    one_side = side.min() == side.max()
+    left, right = [], []
+    for i in range(len(ids) - 1):
+        near = (signs[i + 1 :] == signs[i]).sum(axis=1) >= EQUAL_COORDINATES
+        near &= (classes[i + 1 :] != classes[i]) & (one_side | (side[i + 1 :] != side[i]))
+        right.append(i + 1 + np.flatnonzero(near))
+        left.append(np.full(len(right[-1]), i))
+    left, right = (np.concatenate([np.empty(0, np.int64), *x]).astype(np.int64) for x in (left, right))
+    return pa.table({"a": ids.take(pa.array(left)), "b": ids.take(pa.array(right))})
+
+
+def _across(keys: DataFrame, profiles: DataFrame, component: DataFrame) -> DataFrame:
+    """Candidate pairs (a, b) that share a band but are in different classes so far.
+
+    The members of a band are split into blocks, and each two blocks meet in a
+    comparison of their own. Members of the band's largest class don't meet
+    each other, so a few strangers beside many copies cost one comparison for
+    each copy.
+    """
+    placed = keys.join(component, "id", "left").select("band", "value", "id", F.coalesce("component", "id").alias("class"))
+    sizes = placed.groupBy("band", "value", "class").agg(F.count("*").alias("n"))
+    largest = F.max(F.struct("n", "class"))
+    mixed = sizes.groupBy("band", "value").agg(F.sum("n").alias("n"), largest.alias("top"), F.count("*").alias("classes")).where("classes > 1")
+    blocks_of = {"rest": F.ceil((F.col("n") - F.col("top.n")) / BLOCK_DOCS), "copies": F.ceil(F.col("top.n") / BLOCK_DOCS)}
+    mixed = mixed.select("band", "value", F.col("top.class").alias("top"), *(n.alias(name) for name, n in blocks_of.items()))
+    copy, spread = F.col("class") == F.col("top"), F.xxhash64("id")
+    own = F.when(copy, F.col("rest") + F.pmod(spread, "copies")).otherwise(F.pmod(spread, "rest"))
+    met = F.sequence(F.lit(0).cast("long"), F.col("rest") + F.when(copy, 0).otherwise(F.col("copies")) - 1)
+    rows = placed.join(mixed, ["band", "value"]).join(profiles.select("id", "signature"), "id").withColumn("own", own).withColumn("other", F.explode(met))
+    rows = rows.select("band", "value", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "id", "class", "signature")
+    block = ["band", "value", "i", "j"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = pa.concat_tables([held, table]) if held is not None else table
+            of = np.stack([table.column(c).to_numpy() for c in block])
+            ends = np.flatnonzero((of[:, 1:] != of[:, :-1]).any(axis=0)) + 1
+            for start, end in zip([0, *ends[:-1]], ends, strict=False):
+                yield from _alike(table.slice(start, end - start)).to_batches()
+            held = table.slice(ends[-1] if len(ends) else 0)
+        if held is not None and len(held):
+            yield from _alike(held).to_batches()
+
+    kind = keys.schema["id"].dataType.simpleString()
+    found = rows.repartition(*block).sortWithinPartitions(*block).mapInArrow(run, f"a {kind}, b {kind}")
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def classes(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """One row per document: key, class_id (the smallest key in its class), n_links.
 
     Texts with equal bytes are one text, compared once. Classes join all texts
-    that verified links connect; n_links counts the links found between
-    different texts. NULL texts and texts without words are each a class of
-    their own. Keys must be unique and not NULL.
+    that verified links connect; n_links counts the links that were needed to
+    find the classes, not all that exist within them. NULL texts and texts
+    without words are each a class of their own. Keys must be unique and not
+    NULL.
     """
     copies = docs.where(F.col(text).rlike(r"[0-9A-Za-z]|[^\x00-\x7F]")).select(F.col(key).alias("id"), F.sha2(text, 256).alias("digest"))
     firsts = copies.groupBy("digest").agg(F.min("id").alias("first"))
     member = copies.join(firsts, "digest").select("id", "first").checkpoint()
     later = member.where("id != first").select("id")
-    keys = _profiles(docs, key, text).join(later, "id", "left_anti").select("id", F.posexplode("bands").alias("band", "value")).checkpoint()
+    profiles = _profiles(docs, key, text).join(later, "id", "left_anti").checkpoint()
+    keys = profiles.select("id", F.posexplode("bands").alias("band", "value"))
     shared = keys.groupBy("band", "value").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     near = keys.join(shared, ["band", "value"]).select("id", F.explode(F.array("low", "high")).alias("other")).where("id != other")
     pairs = near.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct().checkpoint()
-    needed = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    elements = _multisets(docs.join(needed, docs[key] == needed["id"], "left_semi"), key, text).checkpoint()
-    both = pairs.join(elements.select(F.col("id").alias("a"), F.col("elements").alias("x")), "a").join(elements.select(F.col("id").alias("b"), F.col("elements").alias("y")), "b")
-    links = _similar(both, similarity).checkpoint()
+    links = _verified(pairs, docs, key, text, similarity)
+    across = _across(keys, profiles, connected(links)).join(pairs, ["a", "b"], "left_anti").checkpoint()
+    links = links.union(_verified(across, docs, key, text, similarity))
     counts = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").count()
     component = connected(links).withColumnRenamed("id", "first")
     found = member.join(component, "first", "left").join(counts, "first", "left")

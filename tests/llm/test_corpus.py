@@ -110,6 +110,22 @@ def test_near_duplicates_join_copies_and_leave_the_rest(docs, empty):
     assert near_duplicates.classes(empty).count() == 0
 
 
+def test_near_duplicates_among_many_variants_of_one_text(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCS", 7)
+    base = prose(150).split()
+    variants = [base[:at] + prose(25).split() + base[at + 25 :] for at in range(0, 120, 3)]
+    texts = [" ".join(v) for v in variants] + [" ".join([*v[: -1 - i % 3], "end"]) for i, v in enumerate(variants)]
+    grams = [Counter(zip(*(t.split()[i:] for i in range(5)), strict=False)) for t in texts]
+    component = list(range(len(texts)))
+    for i, x in enumerate(grams):
+        for j, y in enumerate(grams[:i]):
+            if (x & y).total() >= 0.8 * (x | y).total():
+                component = [min(component[i], component[j]) if c in (component[i], component[j]) else c for c in component]
+    assert len(set(component)) > 10
+    found = near_duplicates.classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["doc_id"]: r["class_id"] for r in found.collect()} == dict(enumerate(component))
+
+
 def test_signatures_estimate_weighted_similarity():
     a, b = np.arange(1, 301, dtype=np.uint64), np.arange(101, 401, dtype=np.uint64)
     wa, wb = (np.where(x % 3 == 0, 2.5, 1.0) for x in (a, b))
