@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from marketlake.session import checkpoint_root
 
 
+def shuffled(frame: DataFrame) -> DataFrame:
+    """The table, never broadcast in a join: one that grows with the corpus would pass through the driver."""
+    return frame.hint("merge")
+
+
 def _hashed(vertex: str, seed: int) -> Column:
     return F.struct(F.xxhash64(vertex, F.lit(seed)).alias("hash"), F.col(vertex).alias("v"))
 
@@ -29,8 +34,8 @@ def connected(links: DataFrame) -> DataFrame:
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.min(_hashed("b", n)).alias("to"))
         parent = least.select("a", F.least(_hashed("a", n), F.col("to"))["v"].alias("parent")).checkpoint()
-        joined = joined.join(parent.withColumnRenamed("a", "root"), "root", "left").select("id", F.coalesce("parent", "root").alias("root")).checkpoint()
-        ends = links.join(parent.select("a", F.col("parent").alias("pa")), "a").join(parent.select(F.col("a").alias("b"), F.col("parent").alias("pb")), "b")
+        joined = joined.join(shuffled(parent.withColumnRenamed("a", "root")), "root", "left").select("id", F.coalesce("parent", "root").alias("root")).checkpoint()
+        ends = links.join(shuffled(parent.select("a", F.col("parent").alias("pa"))), "a").join(shuffled(parent.select(F.col("a").alias("b"), F.col("parent").alias("pb"))), "b")
         links = ends.where("pa != pb").select(F.least("pa", "pb").alias("a"), F.greatest("pa", "pb").alias("b")).distinct().checkpoint()
     smallest = joined.groupBy("root").agg(F.min("id").alias("component"))
-    return joined.join(smallest, "root").select("id", "component")
+    return joined.join(shuffled(smallest), "root").select("id", "component")

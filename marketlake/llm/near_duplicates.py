@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.components import connected
+from marketlake.llm.components import connected, shuffled
 from marketlake.llm.decontamination import words
 
 SHINGLE = 5
@@ -160,9 +160,9 @@ def _similar(pairs: DataFrame, similarity: float) -> DataFrame:
 
 def _verified(pairs: DataFrame, docs: DataFrame, key: str, text: str, similarity: float) -> DataFrame:
     """Those of the pairs (a, b) whose texts reach the similarity."""
-    needed = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    needed = shuffled(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
     elements = _multisets(docs.join(needed, docs[key] == needed["id"], "left_semi"), key, text).checkpoint()
-    both = pairs.join(elements.select(F.col("id").alias("a"), F.col("elements").alias("x")), "a").join(elements.select(F.col("id").alias("b"), F.col("elements").alias("y")), "b")
+    both = pairs.join(shuffled(elements.select(F.col("id").alias("a"), F.col("elements").alias("x"))), "a").join(shuffled(elements.select(F.col("id").alias("b"), F.col("elements").alias("y"))), "b")
     return _similar(both, similarity).checkpoint()
 
 
@@ -189,7 +189,7 @@ def _across(keys: DataFrame, profiles: DataFrame, component: DataFrame) -> DataF
     each other, so a few strangers beside many copies cost one comparison for
     each copy.
     """
-    placed = keys.join(component, "id", "left").select("band", "value", "id", F.coalesce("component", "id").alias("class"))
+    placed = keys.join(shuffled(component), "id", "left").select("band", "value", "id", F.coalesce("component", "id").alias("class"))
     sizes = placed.groupBy("band", "value", "class").agg(F.count("*").alias("n"))
     largest = F.max(F.struct("n", "class"))
     mixed = sizes.groupBy("band", "value").agg(F.sum("n").alias("n"), largest.alias("top"), F.count("*").alias("classes")).where("classes > 1")
@@ -198,7 +198,7 @@ def _across(keys: DataFrame, profiles: DataFrame, component: DataFrame) -> DataF
     copy, spread = F.col("class") == F.col("top"), F.xxhash64("id")
     own = F.when(copy, F.col("rest") + F.pmod(spread, "copies")).otherwise(F.pmod(spread, "rest"))
     met = F.sequence(F.lit(0).cast("long"), F.col("rest") + F.when(copy, 0).otherwise(F.col("copies")) - 1)
-    rows = placed.join(mixed, ["band", "value"]).join(profiles.select("id", "signature"), "id").withColumn("own", own).withColumn("other", F.explode(met))
+    rows = placed.join(shuffled(mixed), ["band", "value"]).join(shuffled(profiles.select("id", "signature")), "id").withColumn("own", own).withColumn("other", F.explode(met))
     rows = rows.select("band", "value", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "id", "class", "signature")
     block = ["band", "value", "i", "j"]
 
@@ -231,18 +231,21 @@ def classes(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity
     """
     copies = docs.where(F.col(text).rlike(r"[0-9A-Za-z]|[^\x00-\x7F]")).select(F.col(key).alias("id"), F.sha2(text, 256).alias("digest"))
     firsts = copies.groupBy("digest").agg(F.min("id").alias("first"))
-    member = copies.join(firsts, "digest").select("id", "first").checkpoint()
+    member = copies.join(shuffled(firsts), "digest").select("id", "first").checkpoint()
     later = member.where("id != first").select("id")
-    profiles = _profiles(docs, key, text).join(later, "id", "left_anti").checkpoint()
+    profiles = _profiles(docs, key, text).join(shuffled(later), "id", "left_anti").checkpoint()
     keys = profiles.select("id", F.posexplode("bands").alias("band", "value"))
     shared = keys.groupBy("band", "value").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    near = keys.join(shared, ["band", "value"]).select("id", F.explode(F.array("low", "high")).alias("other")).where("id != other")
+    near = keys.join(shuffled(shared), ["band", "value"]).select("id", F.explode(F.array("low", "high")).alias("other")).where("id != other")
     pairs = near.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct().checkpoint()
     links = _verified(pairs, docs, key, text, similarity)
-    across = _across(keys, profiles, connected(links)).join(pairs, ["a", "b"], "left_anti").checkpoint()
-    links = links.union(_verified(across, docs, key, text, similarity))
-    counts = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").count()
-    component = connected(links).withColumnRenamed("id", "first")
-    found = member.join(component, "first", "left").join(counts, "first", "left")
-    found = found.select(F.col("id").alias(key), F.coalesce("component", "first").alias("class_id"), F.coalesce("count", F.lit(0)).cast("long").alias("n_links"))
-    return docs.select(key).join(found, key, "left").select(key, F.coalesce("class_id", key).alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
+    component = connected(links).checkpoint()
+    across = _verified(_across(keys, profiles, component).checkpoint(), docs, key, text, similarity)
+    ends = across
+    for end in ("a", "b"):
+        ends = ends.join(shuffled(component.withColumnRenamed("id", end)), end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
+    merged = connected(ends).select(F.col("id").alias("class"), F.col("component").alias("class_id"))
+    counts = links.union(across).select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").count()
+    found = member.join(shuffled(component.withColumnRenamed("id", "first")), "first", "left").join(shuffled(counts), "first", "left").withColumn("class", F.coalesce("component", "first"))
+    found = found.join(shuffled(merged), "class", "left").select(F.col("id").alias(key), F.coalesce("class_id", "class").alias("class_id"), F.coalesce("count", F.lit(0)).cast("long").alias("n_links"))
+    return docs.select(key).join(shuffled(found), key, "left").select(key, F.coalesce("class_id", key).alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
