@@ -21,10 +21,11 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that read unlike trusted text."""
+    """Drop documents that read unlike trusted text or are toxic."""
     blocks.long_rows(spark)
-    trusted = spark.read.parquet(f"{sf_dir}/labels.parquet").where("quality = 1 and toxic = 0")
-    return _without(docs, language_model.judge(docs, trusted).where("not kept"))
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    judged = language_model.judge(docs, labels.where("quality = 1 and toxic = 0"), labels.where("toxic = 1"))
+    return _without(docs, judged.where("not kept"))
 
 
 def distinct_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -90,8 +90,8 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_by_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents read like those that people found good and harmless."""
-    trusted = _table(spark, data_dir, "labels").where("quality = 1 and toxic = 0")
-    return language_model.judge(_table(spark, data_dir, "documents"), trusted)
+    labels = _table(spark, data_dir, "labels")
+    return language_model.judge(_table(spark, data_dir, "documents"), labels.where("quality = 1 and toxic = 0"), labels.where("toxic = 1"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

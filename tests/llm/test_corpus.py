@@ -200,6 +200,23 @@ def test_unlikely_text_is_rejected_and_clean_text_kept(spark, empty):
     assert language_model.judge(frame, trusted.limit(0)).where("kept").count() == len(good + bad)
 
 
+def test_a_few_toxic_words_in_normal_text_are_enough(spark):
+    # Invented words stand for insults.
+    insults = ["vukgum", "wyzzock", "pfumquav"]
+
+    def insulting(n):
+        said = prose(n).split()
+        for at in rng.sample(range(n), 2):
+            said[at] = rng.choice(insults)
+        return " ".join(said)
+
+    texts = [prose(80) for _ in range(200)] + [insulting(80) for _ in range(60)] + [insulting(600)]
+    frame = spark.createDataFrame([(i, t, "en", "x") for i, t in enumerate(texts)], SCHEMA)
+    trusted, toxic = (spark.range(*ids).withColumnRenamed("id", "doc_id") for ids in ((0, 100), (200, 230)))
+    kept = {r["doc_id"] for r in language_model.judge(frame, trusted, toxic).where("kept").collect()}
+    assert not kept & set(range(200, 261)) and len(kept & set(range(100, 200))) >= 97
+
+
 def test_licences_come_from_the_file_or_the_nearest_directory(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.py", "some code"), ("a/b/COPYING.txt", "Licensed under the Apache License, Version 2.0."), ("a/y.py", "text\nThis work is licensed under the GNU General Public License, version 3."), ("z.py", None), (None, "driver licence"), ("a/z.py", "driver's licence and other papers were lost on the way")]
     found = {r["path"]: (r["licence"], r["origin"], r["directory"]) for r in licences.scan(spark.createDataFrame(files, "path string, text string")).collect()}
