@@ -189,6 +189,14 @@ def test_personal_data_is_found_confirmed_and_removed(spark, docs):
     assert {i: r["text"] for i, r in by_id(pii.scan(docs, redacted=True)).items()} == dict(enumerate(TEXTS))
 
 
+def test_account_numbers_end_where_their_country_says():
+    # Published example numbers.
+    numbers = ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947"]
+    text = "{} BIC COBADEFFXXX, {} EUR 500 {} {}".format(*numbers, numbers[0])
+    assert [text[s.start : s.end] for s in pii.find(text) if s.kind == "iban"] == [*numbers, numbers[0]]
+    assert not [s for s in pii.find("DE89370400440532013001 BIC COBADEFFXXX") if s.kind == "iban"]
+
+
 def test_unlikely_text_is_rejected_and_clean_text_kept(spark, empty):
     good = [(i, prose(80), "en", "x") for i in range(200)]
     bad = [(200 + i, "".join(rng.choices("#$%&XQZ!", k=400)), "en", "x") for i in range(5)] + [(300, None, "en", "x"), (301, "", None, "x")]
