@@ -8,11 +8,14 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import blocks, bpe, decontamination, language_model, near_duplicates, pii, repeats, sharding, token_files, vector_links
+from marketlake.llm import blocks, bpe, decontamination, language_model, mixing, near_duplicates, pii, repeats, sharding, token_files, vector_links
 from marketlake.session import checkpoint_root
 
 SHARDS = 24
 END_ID = 1
+#: Weights of the sources in order, again from the first after the last; the share of all words that the mix has.
+SOURCE_WEIGHTS = [3, 1, 2]
+MIX_SHARE = 1.5
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -99,3 +102,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = repeats.find(_table(spark, data_dir, "documents"))
     removed = F.aggregate("ranges", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("ranges").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix with the chosen source weights takes."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    mix = mixing.mix(docs, mixing.alternating_weights(docs, SOURCE_WEIGHTS), MIX_SHARE)
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"))
