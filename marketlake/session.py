@@ -41,4 +41,4 @@ def warehouse_for(spark: SparkSession, data_dir: str) -> str:
     the same input merge into the same tables.
     """
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/marketlake/warehouse-v3/{tag}"
+    return f"{checkpoint_root(spark)}/marketlake/warehouse-v4/{tag}"

@@ -2,19 +2,22 @@
 
 Plain Parquet has no transactions, and overwriting a path that the same job
 reads destroys it. So each write goes to a new version folder and the table
-only moves to it when a one-line JSON manifest for that version is written.
-A failed or lost job leaves an uncommitted folder that readers never see,
-and a rerun simply writes the next version.
+only moves to it when a small JSON manifest for that version is written. A
+failed or lost job leaves an uncommitted folder that readers never see, and a
+rerun simply writes the next version.
 
 Layout under ``root/<table>/``:
 
-* unpartitioned: ``v=<token>/part-*.parquet``
-* partitioned by ``c``: ``v=<token>/c=<value>/part-*.parquet``; a new version
-  only rewrites the partitions it touches, the manifest keeps pointing at
-  older versions of the rest. Each version folder is one listing root, so
-  reading a table lists a handful of folders, not one per partition.
-* ``_manifests/<n>.json``: the committed manifests; the greatest wins. A
-  manifest is written under a temporary name and renamed into place.
+* ``table_version=<token>/``: the files of one write, in folders by partition
+  value if the table has partition columns.
+* ``_manifests/<n>.json``: the committed manifests; the greatest wins. It lists
+  the live pieces of each version folder: partition folders, or single files
+  where a table has no partitions. A manifest is written under a temporary name
+  and renamed into place.
+
+So a write only touches what it changes: replacing a partition drops that
+piece, and a merge rewrites only the files that hold one of its keys. Columns
+may join a table later; older rows have NULL in them.
 
 Data is read and written by Spark; the manifests and folder listings use the
 Hadoop FileSystem API of the session, so any Hadoop-compatible shared folder
@@ -25,15 +28,25 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Collection, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-VERSION_COL = "v"
+VERSION_COL = "table_version"
 HIVE_NULL = "__HIVE_DEFAULT_PARTITION__"
-NULL_PARTITION = "\u0000null"  # manifest key of the NULL partition value
+
+
+def _listed(columns: str | Sequence[str] | None) -> list[str]:
+    return [columns] if isinstance(columns, str) else list(columns or [])
+
+
+def _values(piece: str) -> tuple[str | None, ...]:
+    """Partition values of a folder such as ``day=2024-05-01/kind=a``."""
+    values = (unquote(part.split("=", 1)[1]) for part in piece.split("/"))
+    return tuple(None if v == HIVE_NULL else v for v in values)
 
 
 class TableStore:
@@ -98,115 +111,141 @@ class TableStore:
 
     # -- reads -------------------------------------------------------------
     def read(self, name: str) -> DataFrame:
+        return self.read_version(name, self._committed(name))
+
+    def _committed(self, name: str) -> dict:
         m = self.manifest(name)
         if m is None:
             raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
-        return self.read_version(name, m)
+        return m
 
     def read_version(self, name: str, m: dict) -> DataFrame:
         """Read the table as a given manifest describes it (committed or staged)."""
         schema = T.StructType.fromJson(json.loads(m["schema"]))
-        base = self._table_dir(name)
-        pcol = m["partition_by"]
-        if pcol is None:
-            return self.spark.read.schema(schema).parquet(f"{base}/{m['parts']['']}")
-        by_version: dict[str, list[str]] = {}
-        for value, token in m["parts"].items():
-            by_version.setdefault(token, []).append(value)
-        if not by_version:
-            return self.spark.createDataFrame([], schema)
-        out = None
-        for token, values in sorted(by_version.items()):
-            df = (self.spark.read.schema(schema).option("basePath", f"{base}/{VERSION_COL}={token}")
-                  .parquet(f"{base}/{VERSION_COL}={token}"))
-            key = F.col(pcol).cast("string")
-            cond = key.isin(*[v for v in values if v != NULL_PARTITION])
-            if NULL_PARTITION in values:
-                cond = cond | F.col(pcol).isNull()
-            df = df.where(cond).select(*schema.fieldNames())
-            out = df if out is None else out.unionByName(df)
-        return out
+        return self._scan(name, m).select(*schema.names)
+
+    def _scan(self, name: str, m: dict) -> DataFrame:
+        """All live pieces in one scan; a version that is live as a whole is a single path."""
+        schema = T.StructType.fromJson(json.loads(m["schema"]))
+        base, paths = self._table_dir(name), []
+        for token, part in m["parts"].items():
+            folder = f"{base}/{VERSION_COL}={token}"
+            paths += [folder] if part["whole"] else [f"{folder}/{piece}" for piece in part["live"]]
+        versioned = T.StructType([*schema.fields, T.StructField(VERSION_COL, T.StringType())])
+        if not paths:
+            return self.spark.createDataFrame([], versioned)
+        return self.spark.read.schema(versioned).option("basePath", base).parquet(*paths)
 
     # -- writes ------------------------------------------------------------
-    def _next_version(self, m: dict | None) -> int:
-        return 1 if m is None else int(m["version"]) + 1
+    @staticmethod
+    def _next(m: dict | None) -> tuple[int, str]:
+        """The next version and its folder's token: unique, so a rerun never writes into a failed attempt."""
+        version = 1 if m is None else int(m["version"]) + 1
+        return version, f"{version:08d}-{uuid.uuid4().hex[:12]}"
+
+    def _pieces(self, name: str, token: str, partitioned: bool) -> list[str]:
+        """Partition folders, or files, that a write left in its version folder."""
+        root = f"{VERSION_COL}={token}/"
+        fs, p = self._path(f"{self._table_dir(name)}/{root}")
+        found, files = set(), fs.listFiles(p, True)
+        while files.hasNext():
+            path = files.next().getPath().toString().split(root, 1)[1]
+            if path.endswith(".parquet"):
+                found.add(path.rpartition("/")[0] if partitioned else path)
+        return sorted(found)
+
+    def _write(self, name: str, df: DataFrame, partition_by: list[str], token: str) -> dict:
+        writer = df.write.mode("append")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self._table_dir(name)}/{VERSION_COL}={token}")
+        live = self._pieces(name, token, bool(partition_by))
+        return {token: {"whole": True, "live": live}} if live else {}
 
     @staticmethod
-    def _token(version: int) -> str:
-        """Folder name of a version: unique, so a rerun never writes into a failed attempt."""
-        return f"{version:08d}-{uuid.uuid4().hex[:12]}"
+    def _without(parts: dict, gone) -> dict:
+        """The parts without the pieces for which ``gone(token, piece)`` holds."""
+        left = {}
+        for token, part in parts.items():
+            live = [piece for piece in part["live"] if not gone(token, piece)]
+            if live:
+                left[token] = {"whole": part["whole"] and len(live) == len(part["live"]), "live": live}
+        return left
 
-    def stage(self, name: str, df: DataFrame, partition_by: str | None = None) -> dict:
+    @staticmethod
+    def _joined_schema(m: dict | None, df: DataFrame) -> str:
+        """The table's columns, then those that it gains."""
+        if m is None:
+            return df.schema.json()
+        schema = T.StructType.fromJson(json.loads(m["schema"]))
+        return T.StructType([*schema.fields, *(f for f in df.schema.fields if f.name not in schema.names)]).json()
+
+    def stage(self, name: str, df: DataFrame, partition_by: str | Sequence[str] | None = None) -> dict:
         """Write ``df`` as the next version without committing it; returns its manifest.
 
         Readers keep seeing the committed version until ``publish``.
         """
-        m = self.manifest(name)
-        version = self._next_version(m)
-        token = self._token(version)
-        if partition_by is None:
-            rel = f"{VERSION_COL}={token}"
-            df.write.mode("errorifexists").parquet(f"{self._table_dir(name)}/{rel}")
-            parts = {"": rel}
-        else:
-            parts = self._write_partitions(name, df, partition_by, token)
-        return {"version": version, "partition_by": partition_by, "schema": df.schema.json(), "parts": parts}
+        version, token = self._next(self.manifest(name))
+        columns = _listed(partition_by)
+        return {"version": version, "partition_by": columns, "schema": df.schema.json(), "parts": self._write(name, df, columns, token)}
 
     def publish(self, name: str, manifest: dict) -> DataFrame:
         self._commit(name, manifest)
-        return self.read(name)
+        return self.read_version(name, manifest)
 
-    def replace(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def replace(self, name: str, df: DataFrame, partition_by: str | Sequence[str] | None = None) -> DataFrame:
         """Make ``df`` the whole new content of the table; returns the committed table."""
         return self.publish(name, self.stage(name, df, partition_by))
 
-    def upsert(self, name: str, df: DataFrame, key) -> DataFrame:
-        """Insert new keys, replace matched keys wholesale (unpartitioned tables)."""
-        from marketlake.operators.merge import upsert
-        merged = upsert(self.read(name), df, key).select(*df.columns) if self.exists(name) else df
-        return self.replace(name, merged)
-
-    def insert_new(self, name: str, df: DataFrame, key) -> DataFrame:
-        """Insert only keys the table lacks; stored rows never change."""
-        from marketlake.operators.merge import insert_ignore
-        merged = insert_ignore(self.read(name), df, key).select(*df.columns) if self.exists(name) else df
-        return self.replace(name, merged)
-
-    def append(self, name: str, df: DataFrame, partition_by: str, batch: str) -> DataFrame:
-        """Append rows as their own partition value ``batch``; writing the same batch again replaces it."""
-        return self.replace_partitions(name, df.withColumn(partition_by, F.lit(batch)), partition_by, [batch])
-
-    def _write_partitions(self, name: str, df: DataFrame, pcol: str, token: str) -> dict:
-        """Write ``df`` under ``v=<token>/<pcol>=<value>/``; returns {value: token}."""
-        root = f"{self._table_dir(name)}/{VERSION_COL}={token}"
-        df.write.mode("errorifexists").partitionBy(pcol).parquet(root)
-        parts = {}
-        prefix = f"{pcol}="
-        for child in self._children(root):
-            if child.startswith(prefix):
-                raw = unquote(child[len(prefix):])
-                parts[NULL_PARTITION if raw == HIVE_NULL else raw] = token
-        return parts
-
-    def replace_partitions(self, name: str, df: DataFrame, partition_by: str, touched) -> DataFrame:
+    def upsert(self, name: str, df: DataFrame, key: str | Sequence[str], gone: DataFrame | None = None) -> DataFrame:
+        """Insert new keys and replace matched keys wholesale; keys of ``gone`` leave the table.
+
+        For tables without partitions; ``df`` holds one row per key. Only files with a matched
+        key are written anew, without those rows; all others stay as they are. A NULL in a key
+        matches nothing.
+        """
+        if not self.exists(name):
+            return self.replace(name, df)
+        m, keys = self._committed(name), _listed(key)
+        version, token = self._next(m)
+        written = self._write(name, df, [], token)
+        new = {"version": version, "partition_by": [], "schema": self._joined_schema(m, df), "parts": written}
+        matched = self.read_version(name, new).select(*keys)
+        if gone is not None:
+            matched = matched.union(gone.select(*keys))
+        holders = self._scan(name, m).select(*keys, F.col("_metadata.file_name").alias("_file"), F.col(VERSION_COL).alias("_version"))
+        held = {(r["_version"], r["_file"]) for r in holders.join(matched, keys, "left_semi").select("_version", "_file").distinct().collect()}  # names of files
+        if held:
+            touched = m | {"parts": self._without(m["parts"], lambda token, piece: (token, piece) not in held)}
+            stored = self.read_version(name, touched)
+            written = self._write(name, stored.join(matched, keys, "left_anti").select(*stored.columns), [], token)
+        new["parts"] = self._without(m["parts"], lambda token, piece: (token, piece) in held) | written
+        return self.publish(name, new)
+
+    def insert_new(self, name: str, df: DataFrame, key: str | Sequence[str]) -> DataFrame:
+        """Insert only keys the table lacks; stored rows never change and no stored file is written anew."""
+        if not self.exists(name):
+            return self.replace(name, df)
+        m, keys = self._committed(name), _listed(key)
+        version, token = self._next(m)
+        new = df.join(self.read_version(name, m).select(*keys), keys, "left_anti").select(*df.columns)
+        return self.publish(name, {"version": version, "partition_by": [], "schema": self._joined_schema(m, df), "parts": m["parts"] | self._write(name, new, [], token)})
+
+    def replace_partitions(self, name: str, df: DataFrame, partition_by: str | Sequence[str], touched: Collection) -> DataFrame:
         """Replace the ``touched`` partition values with the rows of ``df``.
 
         A touched value without rows in ``df`` disappears from the table, so a
         recomputed empty day really is empty. Untouched partitions stay as
         they are; rows of ``df`` outside the touched values raise ValueError
-        before anything is replaced. None names the partition of NULL values.
-        ``df`` must not read this table's touched partitions lazily
-        from the same files; it is written to a new version folder first, so
-        reading them is safe.
+        before anything is replaced. None names the partition of NULL values;
+        with several partition columns, each value is a tuple. ``df`` may read
+        the table itself: it is written to a new version folder first.
         """
-        m = self.manifest(name)
-        version = self._next_version(m)
-        written = self._write_partitions(name, df, partition_by, self._token(version))
-        named = {NULL_PARTITION if value is None else str(value) for value in touched}
-        if unlisted := set(written) - named:
-            raise ValueError(f"{name}: rows in partitions that are not to be replaced: {sorted(unlisted)[:5]}")
-        parts = {value: token for value, token in m["parts"].items() if value not in named} if m else {}
-        parts.update(written)
-        schema = df.schema.json() if m is None else m["schema"]
-        self._commit(name, {"version": version, "partition_by": partition_by, "schema": schema, "parts": parts})
-        return self.read(name)
+        m, columns = self.manifest(name), _listed(partition_by)
+        version, token = self._next(m)
+        written = self._write(name, df, columns, token)
+        named = {tuple(None if v is None else str(v) for v in (value if isinstance(value, tuple) else (value,))) for value in touched}
+        if unlisted := {v for part in written.values() for v in map(_values, part["live"])} - named:
+            raise ValueError(f"{name}: rows in partitions that are not to be replaced: {sorted(map(str, unlisted))[:5]}")
+        kept = self._without(m["parts"], lambda _, piece: _values(piece) in named) if m else {}
+        return self.publish(name, {"version": version, "partition_by": columns, "schema": self._joined_schema(m, df), "parts": kept | written})

@@ -189,3 +189,32 @@ def test_daily_run_holds_items_until_their_order_arrives(spark, tmp_path):
         assert ctx.store.read("quarantine").where("src_table = 'ods.order_items'").count() == 1 - load
     assert ctx.store.read("gold/kpi_daily").where("orders = 2").count() == 1
     assert ctx.store.read(jobs.DQ_RESULTS).select("checked_at").distinct().count() == 2
+
+
+def _files(store, name):
+    return {f"{token}/{piece}" for token, part in store.manifest(name)["parts"].items() for piece in part["live"]}
+
+
+def test_a_small_merge_leaves_most_files_as_they_are(spark, warehouse):
+    store = TableStore(spark, warehouse)
+    target = spark.range(2000).select(F.col("id").alias("k"), F.lit("old").alias("v"))
+    store.replace("t", target.repartition(20, "k"))
+    before = _files(store, "t")
+    source = spark.createDataFrame([(7, "new"), (5000, "new")], "k long, v string")
+    merged = store.upsert("t", source, "k", gone=spark.createDataFrame([(8,)], "k long"))
+    expected = merge.upsert(target.where("k != 8"), source, "k")
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, expected.collect()))
+    assert len(before & _files(store, "t")) >= 18
+    kept = _files(store, "t")
+    assert store.insert_new("t", source.union(spark.createDataFrame([(6000, "new")], "k long, v string")), "k").count() == 2001
+    assert kept < _files(store, "t")
+
+
+def test_a_table_gains_columns_and_replaces_pieces_of_a_partition(spark, warehouse):
+    store = TableStore(spark, warehouse)
+    rows = spark.createDataFrame([("a/1", "x{1}", 1), ("a/1", None, 2), ("b=%", "y", 3)], "day string, file string, n int")
+    store.replace_partitions("t", rows, ["day", "file"], [("a/1", "x{1}"), ("a/1", None), ("b=%", "y")])
+    wider = spark.createDataFrame([("a/1", None, 20, "web")], "day string, file string, n int, channel string")
+    stored = store.replace_partitions("t", wider, ["day", "file"], [("a/1", None)])
+    assert stored.columns == ["day", "file", "n", "channel"]
+    assert sorted((r["n"], r["day"], r["channel"]) for r in stored.collect()) == [(1, "a/1", None), (3, "b=%", None), (20, "a/1", "web")]
