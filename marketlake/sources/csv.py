@@ -1,22 +1,25 @@
 """Loading daily CSV exports into the all-text raw tables.
 
-An export is one UTF-8 CSV file per table and load, with a header line and
-the table's source columns in file order; values are double-quoted with inner
-quotes doubled and may hold commas and CR/LF, and NULL is an empty unquoted
-field (a quoted empty field is the empty string). Files sit under
-``<landing>/<table>_raw/_batch_id=<id>/``. A load calendar (``table_name``,
-``_batch_id``, ``_ingested_at``) says when each load was taken in; every row
-gets its load's batch id and ingest time.
-
-Raw tables are stored partitioned by ``_batch_id``; loading a batch again
-replaces that batch, so replays never double the rows.
+An export is a UTF-8 CSV file with a header line and the table's source columns;
+values are double-quoted with inner quotes doubled and may hold commas and CR/LF,
+and NULL is an empty unquoted field (a quoted empty field is the empty string).
+Files lie in one folder per table, ``<landing>/<table>_raw/``. A file's name up to
+the first dot is its load's id, so that one load may come in several files. A load
+calendar (``table_name``, ``_batch_id``, ``_ingested_at``) says when each load was
+taken in; every row gets its load's id and ingest time, and the file it came from.
+
+Raw tables are stored by load and file. Loading a file again replaces its rows and
+no others, so replays never double the rows and a load's files never displace one
+another.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from urllib.parse import unquote
+import hashlib
+import re
+from collections.abc import Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,29 +42,40 @@ CSV_OPTIONS = {
     "nullValue": NULL_SENTINEL,
 }
 
-BATCH_DIR = r"_batch_id=([^/]+)/[^/]*$"
+BATCH_NAME = r"([^/.]+)[^/]*$"
+PARTITIONS = ("_batch_id", "_src_file")
 
 
-def source_schema(entity: Entity) -> T.StructType:
-    return T.StructType([T.StructField(c, T.StringType()) for c in entity.columns])
+def source_schema(columns: Iterable[str]) -> T.StructType:
+    return T.StructType([T.StructField(c, T.StringType()) for c in columns])
 
 
-def batch_of_file() -> Column:
-    """The load a row came from, taken from its file's ``_batch_id=`` folder."""
-    return F.url_decode(F.regexp_extract(F.col("_metadata.file_path"), BATCH_DIR, 1))
+def source_key() -> Column:
+    """Path of the file that a row was read from."""
+    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
 
 
-def read_export(spark: SparkSession, path: str, entity: Entity) -> DataFrame:
-    """Rows of every export file under ``path``, columns bound by position, with ``_batch_id``."""
-    df = spark.read.schema(source_schema(entity)).options(**CSV_OPTIONS).csv(path)
-    return df.select(*entity.columns, batch_of_file().alias("_batch_id"))
+def partition_of(key: str) -> tuple[str, str]:
+    """Load id of a file, and the short name under which its rows are stored."""
+    return re.search(BATCH_NAME, key)[1], hashlib.md5(key.encode()).hexdigest()
+
+
+def with_source(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The columns of rows just read from files, with their load and file."""
+    keyed = rows.select(*columns, source_key().alias("_src_key"))
+    return keyed.withColumns({"_batch_id": F.regexp_extract("_src_key", BATCH_NAME, 1), "_src_file": F.md5("_src_key")})
+
+
+def read_export(spark: SparkSession, paths: str | list[str], columns: Sequence[str]) -> DataFrame:
+    """Rows of export files, their columns named in file order, with ``_batch_id``, ``_src_key`` and ``_src_file``."""
+    return with_source(spark.read.schema(source_schema(columns)).options(**CSV_OPTIONS).csv(paths), columns)
 
 
 def stamp(rows: DataFrame, calendar: DataFrame, entity: Entity) -> DataFrame:
     """Add each row's load ingest time from the calendar."""
     cal = (calendar.where(F.col("table_name") == entity.raw_table)
            .select("_batch_id", F.col("_ingested_at").cast("timestamp")))
-    return rows.join(cal, "_batch_id", "left").select(*entity.columns, "_batch_id", "_ingested_at")
+    return rows.join(cal, "_batch_id", "left")
 
 
 def raw_table_name(entity: Entity) -> str:
@@ -72,20 +86,26 @@ def load_entity(spark: SparkSession, landing: str, calendar: DataFrame, store: T
                 entity: Entity | str) -> DataFrame:
     """Load every export file of one table; returns ``(table_name, _batch_id, rows)`` loaded.
 
-    Fails when the calendar names a load of this table with no file, or when
-    the table has no export folder at all.
+    Columns are bound by position. Each load found replaces what was stored of it. Fails
+    when the calendar names a load of this table with no file, or when the table has no
+    export folder at all.
     """
     if isinstance(entity, str):
         entity = schemas.BY_NAME[entity]
     folder = f"{landing.rstrip('/')}/{entity.raw_table}"
-    rows = stamp(read_export(spark, folder, entity), calendar, entity)
-    expected = calendar.where(F.col("table_name") == entity.raw_table).select("_batch_id")
-    found = [unquote(n.split("=", 1)[1]) for n in store.list_names(folder) if n.startswith("_batch_id=")]
-    missing = expected.where(~F.col("_batch_id").isin(*found)).limit(20).collect() if found else expected.limit(20).collect()
-    if missing:
-        raise FileNotFoundError(f"{entity.raw_table}: no export file for loads {[r['_batch_id'] for r in missing]}")
-    stored = store.replace_partitions(raw_table_name(entity), rows, "_batch_id", found)
-    return (stored.where(F.col("_batch_id").isin(*found)).groupBy("_batch_id").agg(F.count(F.lit(1)).alias("rows"))
+    rows = stamp(read_export(spark, folder, entity.columns), calendar, entity)
+    found = {partition_of(name)[0] for name in store.list_names(folder) if name.endswith(".csv")}
+    expected = calendar.where(F.col("table_name") == entity.raw_table).select("_batch_id").distinct().collect()  # one row per load
+    if missing := sorted({r["_batch_id"] for r in expected} - found):
+        raise FileNotFoundError(f"{entity.raw_table}: no export file for loads {missing[:20]}")
+    name = raw_table_name(entity)
+    store.replace_partitions(name, rows, PARTITIONS, lambda batch, _: batch in found)
+    return counts_by_load(store, entity).where(F.col("_batch_id").isin(*found))
+
+
+def counts_by_load(store: TableStore, entity: Entity) -> DataFrame:
+    """``(table_name, _batch_id, rows)`` of a stored raw table."""
+    return (store.read(raw_table_name(entity)).groupBy("_batch_id").agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(entity.raw_table).alias("table_name"), "_batch_id", "rows"))
 
 
@@ -101,7 +121,7 @@ def load_exports(spark: SparkSession, landing: str, calendar: DataFrame, store:
 
 def reload_entities(spark: SparkSession, landing: str, calendar: DataFrame, store: TableStore,
                     names: Sequence[str]) -> DataFrame:
-    """Reload chosen entities in order, continuing past failures.
+    """Reload chosen entities in order, continuing past unknown ones and missing files.
 
     One row per requested entity: ``loaded`` and the raw table's total rows
     afterwards (NULL when the entity failed).
@@ -111,8 +131,7 @@ def reload_entities(spark: SparkSession, landing: str, calendar: DataFrame, stor
         try:
             entity = schemas.BY_NAME[name]
             load_entity(spark, landing, calendar, store, entity)
-            total = store.read(raw_table_name(entity)).count()
-            results.append((name, True, total))
-        except Exception:  # a failed entity is reported and the next one still runs
+            results.append((name, True, store.read(raw_table_name(entity)).count()))
+        except (KeyError, FileNotFoundError, AnalysisException):  # reported, and the next one still runs
             results.append((name, False, None))
     return spark.createDataFrame(results, "entity string, loaded boolean, total_rows bigint")

@@ -28,7 +28,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -143,23 +143,18 @@ class TableStore:
         version = 1 if m is None else int(m["version"]) + 1
         return version, f"{version:08d}-{uuid.uuid4().hex[:12]}"
 
-    def _pieces(self, name: str, token: str, partitioned: bool) -> list[str]:
+    def _pieces(self, name: str, token: str, schema: T.StructType, partitioned: bool) -> list[str]:
         """Partition folders, or files, that a write left in its version folder."""
-        root = f"{VERSION_COL}={token}/"
-        fs, p = self._path(f"{self._table_dir(name)}/{root}")
-        found, files = set(), fs.listFiles(p, True)
-        while files.hasNext():
-            path = files.next().getPath().toString().split(root, 1)[1]
-            if path.endswith(".parquet"):
-                found.add(path.rpartition("/")[0] if partitioned else path)
-        return sorted(found)
+        folder = f"{VERSION_COL}={token}/"
+        files = [unquote(f).split(folder, 1)[1] for f in self.spark.read.schema(schema).parquet(f"{self._table_dir(name)}/{folder}").inputFiles()]
+        return sorted({f.rpartition("/")[0] for f in files} if partitioned else files)
 
     def _write(self, name: str, df: DataFrame, partition_by: list[str], token: str) -> dict:
         writer = df.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self._table_dir(name)}/{VERSION_COL}={token}")
-        live = self._pieces(name, token, bool(partition_by))
+        live = self._pieces(name, token, df.schema, bool(partition_by))
         return {token: {"whole": True, "live": live}} if live else {}
 
     @staticmethod
@@ -231,21 +226,29 @@ class TableStore:
         new = df.join(self.read_version(name, m).select(*keys), keys, "left_anti").select(*df.columns)
         return self.publish(name, {"version": version, "partition_by": [], "schema": self._joined_schema(m, df), "parts": m["parts"] | self._write(name, new, [], token)})
 
-    def replace_partitions(self, name: str, df: DataFrame, partition_by: str | Sequence[str], touched: Collection) -> DataFrame:
+    def replace_partitions(self, name: str, df: DataFrame, partition_by: str | Sequence[str], touched: Collection | Callable[..., bool]) -> DataFrame:
         """Replace the ``touched`` partition values with the rows of ``df``.
 
         A touched value without rows in ``df`` disappears from the table, so a
         recomputed empty day really is empty. Untouched partitions stay as
         they are; rows of ``df`` outside the touched values raise ValueError
         before anything is replaced. None names the partition of NULL values;
-        with several partition columns, each value is a tuple. ``df`` may read
-        the table itself: it is written to a new version folder first.
+        with several partition columns, each value is a tuple. ``touched`` may
+        also be a condition on the values. ``df`` may read the table itself: it
+        is written to a new version folder first.
         """
         m, columns = self.manifest(name), _listed(partition_by)
         version, token = self._next(m)
         written = self._write(name, df, columns, token)
-        named = {tuple(None if v is None else str(v) for v in (value if isinstance(value, tuple) else (value,))) for value in touched}
-        if unlisted := {v for part in written.values() for v in map(_values, part["live"])} - named:
+        if callable(touched):
+            chosen = touched
+        else:
+            named = {tuple(None if v is None else str(v) for v in (value if isinstance(value, tuple) else (value,))) for value in touched}
+
+            def chosen(*values: str | None) -> bool:
+                return values in named
+
+        if unlisted := [v for part in written.values() for v in map(_values, part["live"]) if not chosen(*v)]:
             raise ValueError(f"{name}: rows in partitions that are not to be replaced: {sorted(map(str, unlisted))[:5]}")
-        kept = self._without(m["parts"], lambda _, piece: _values(piece) in named) if m else {}
+        kept = self._without(m["parts"], lambda _, piece: chosen(*_values(piece))) if m else {}
         return self.publish(name, {"version": version, "partition_by": columns, "schema": self._joined_schema(m, df), "parts": kept | written})

@@ -2,40 +2,40 @@
 
 A file stream per table reads new files under ``<landing>/<table>_raw/``;
 Spark's checkpoint records which files were taken, so a restart or rerun never
-reads a file twice. Each micro-batch is stamped from the load calendar and
-written into the raw table's batch partitions; replaying a micro-batch after
-a failure rewrites the same partitions with the same rows.
+reads a file twice. Each micro-batch is stamped from the load calendar and stored
+by load and file: replaying it after a failure rewrites the same files' rows,
+and files of a load that came earlier or later keep theirs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlake import schemas
 from marketlake.schemas import Entity
-from marketlake.sources.csv import CSV_OPTIONS, batch_of_file, raw_table_name, source_schema, stamp
+from marketlake.sources.csv import CSV_OPTIONS, PARTITIONS, counts_by_load, raw_table_name, source_schema, stamp, with_source
 from marketlake.sources.store import TableStore
 
 
 def start_file_ingest(spark: SparkSession, landing: str, calendar: DataFrame, store: TableStore,
                       checkpoint: str, entity: Entity, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start an ``availableNow`` stream that ingests the table's new export files and stops."""
-    reader = spark.readStream.schema(source_schema(entity)).options(**CSV_OPTIONS)
+    reader = spark.readStream.schema(source_schema(entity.columns)).options(**CSV_OPTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    rows = reader.csv(f"{landing.rstrip('/')}/{entity.raw_table}").select(
-        *entity.columns, batch_of_file().alias("_batch_id"))
+    rows = with_source(reader.csv(f"{landing.rstrip('/')}/{entity.raw_table}"), entity.columns)
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        stamped = stamp(batch, calendar, entity)
-        loads = [r["_batch_id"] for r in stamped.select("_batch_id").distinct().collect()]  # one row per load
-        if loads:
-            store.replace_partitions(raw_table_name(entity), stamped, "_batch_id", loads)
+        stamped = stamp(batch, calendar, entity).persist()
+        files = {tuple(r) for r in stamped.select(*PARTITIONS).distinct().collect()}  # one row per file
+        if files:
+            store.replace_partitions(raw_table_name(entity), stamped, PARTITIONS, files)
+        stamped.unpersist()
 
     return (rows.writeStream.foreachBatch(write_batch)
             .option("checkpointLocation", f"{checkpoint.rstrip('/')}/{entity.raw_table}")
@@ -61,11 +61,4 @@ def ingest_available(spark: SparkSession, landing: str, calendar: DataFrame, sto
 
 def loaded_counts(store: TableStore, entities: Sequence[Entity] = schemas.ALL) -> DataFrame:
     """``(table_name, _batch_id, rows)`` over the stored raw tables."""
-    out = None
-    for e in entities:
-        if not store.exists(raw_table_name(e)):
-            continue
-        c = (store.read(raw_table_name(e)).groupBy("_batch_id").agg(F.count(F.lit(1)).alias("rows"))
-             .select(F.lit(e.raw_table).alias("table_name"), "_batch_id", "rows"))
-        out = c if out is None else out.unionByName(c)
-    return out
+    return reduce(DataFrame.unionByName, [counts_by_load(store, e) for e in entities if store.exists(raw_table_name(e))])
