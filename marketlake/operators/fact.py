@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FACT_COLUMNS = ("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value",
@@ -37,8 +37,25 @@ def order_review(reviews: DataFrame) -> DataFrame:
 
 @dataclass
 class FactParts:
-    fact: DataFrame         # the fact rows
-    quarantined: DataFrame  # joined items lacking a product or seller id
+    joined: DataFrame  # items with what belongs to their order
+
+    @property
+    def fact(self) -> DataFrame:
+        """The fact rows."""
+        return self.joined.where(self._complete())
+
+    @property
+    def quarantined(self) -> DataFrame:
+        """Joined items lacking a product or seller id."""
+        return self.joined.where(~self._complete())
+
+    @staticmethod
+    def _complete() -> Column:
+        return F.col("product_id").isNotNull() & F.col("seller_id").isNotNull()
+
+    def stored(self) -> FactParts:
+        """The same parts from rows written once, for jobs that use them several times."""
+        return FactParts(self.joined.checkpoint())
 
 
 def fact_parts(items: DataFrame, orders: DataFrame, reviews: DataFrame, payments: DataFrame,
@@ -57,8 +74,7 @@ def fact_parts(items: DataFrame, orders: DataFrame, reviews: DataFrame, payments
               .join(order_review(reviews), "order_id", "left")
               .join(latest_payment(payments).drop("payment_sequential"), "order_id", "left")
               .select(*FACT_COLUMNS, *extra_order_columns))
-    complete = F.col("product_id").isNotNull() & F.col("seller_id").isNotNull()
-    return FactParts(joined.where(complete), joined.where(~complete))
+    return FactParts(joined)
 
 
 def fact_order_item(items: DataFrame, orders: DataFrame, reviews: DataFrame, payments: DataFrame) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake import schemas
 from marketlake.operators import audit, conform
-from marketlake.session import checkpoint_root, ensure_utc, warehouse_for
+from marketlake.session import checkpoint_root, ensure_utc, list_in_driver, warehouse_for
 from marketlake.sources.raw import RawTables
 from marketlake.sources.store import TableStore
 
@@ -23,6 +25,7 @@ class Context:
 
     def __init__(self, spark: SparkSession, data_dir: str, warehouse: str | None = None):
         ensure_utc(spark)
+        list_in_driver(spark)
         checkpoint_root(spark)
         self.spark = spark
         self.data_dir = data_dir
@@ -70,3 +73,13 @@ class Context:
         ctx = Context(self.spark, self.data_dir, self.store.root)
         ctx.raw = self.raw.where(F.col("_ingested_at") >= F.lit(cutoff).cast("timestamp"))
         return ctx
+
+    def arrived(self, since: dt.date | None, last: dt.date) -> "Context":
+        """The same landing folder restricted to rows ingested after the day ``since`` and up to ``last``."""
+        def midnight_after(day: dt.date) -> Column:
+            return F.lit(dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)).cast("timestamp")
+
+        ctx = self.before(midnight_after(last))
+        if since is not None:
+            ctx.raw = ctx.raw.where(F.col("_ingested_at") >= midnight_after(since))
+        return ctx

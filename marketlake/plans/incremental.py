@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.casts import MONEY_TYPE
-from marketlake.functions.dates import as_date, in_range, utc_day
+from marketlake.functions.dates import as_date, utc_day
 from marketlake.operators import fact, marts
 from marketlake.plans import daily_marts, jobs
 from marketlake.plans.context import QUARANTINE, Context
@@ -33,24 +33,27 @@ def refresh_fact_date(ctx: Context, ds) -> DataFrame:
     day = as_date(ds)
     if not ctx.store.exists(jobs.FACT):
         jobs.write_fact(ctx, jobs.fact_frame(ctx))
-    stored = ctx.store.read(jobs.FACT)
     orders = ctx.conformed("orders")
     now_on_day = orders.where(utc_day(F.col("order_purchase_ts")) == F.lit(day)).select("order_id")
-    was_on_day = stored.where(F.col("ds_utc") == F.lit(day)).select("order_id")
-    affected = now_on_day.unionByName(was_on_day).distinct()
-    items = ctx.conformed("order_items").join(affected, "order_id", "left_semi")
-    parts = fact.fact_parts(items, orders.join(affected, "order_id", "left_semi"),
-                            ctx.conformed("reviews"), ctx.conformed("payments"))
+    was_on_day = ctx.store.read(jobs.FACT).where(F.col("ds_utc") == F.lit(day)).select("order_id")
+    affected = now_on_day.unionByName(was_on_day).distinct().checkpoint()
+    replace_orders(ctx, affected, orders, ctx.conformed("order_items"), ctx.conformed("reviews"), ctx.conformed("payments"))
+    return ctx.store.read(jobs.FACT).where(F.col("ds_utc") == F.lit(day)).drop("ds_utc")
+
+
+def replace_orders(ctx: Context, affected: DataFrame, orders: DataFrame, items: DataFrame, reviews: DataFrame, payments: DataFrame) -> None:
+    """Recompute the stored fact rows of these order ids; only dates that hold or held one of them are rewritten."""
+    stored = ctx.store.read(jobs.FACT)
+    parts = fact.fact_parts(*(t.join(affected, "order_id", "left_semi") for t in (items, orders, reviews, payments))).stored()
     new_rows = parts.fact.withColumn("ds_utc", utc_day(F.col("order_purchase_ts")))
     old_dates = stored.join(affected, "order_id", "left_semi").select("ds_utc")
-    touched = {r["ds_utc"] for r in old_dates.unionByName(new_rows.select("ds_utc")).distinct().collect()} | {day}
+    touched = {r["ds_utc"] for r in old_dates.unionByName(new_rows.select("ds_utc")).distinct().collect()}  # one row per date
     in_touched = F.col("ds_utc").isin(*(touched - {None}))
     if None in touched:
         in_touched |= F.col("ds_utc").isNull()
     kept = stored.where(in_touched).join(affected, "order_id", "left_anti")
     _replace_quarantined(ctx, affected, jobs.fact_quarantine(parts.quarantined))
-    ctx.store.replace_partitions(jobs.FACT, kept.unionByName(new_rows), "ds_utc", touched)
-    return ctx.store.read(jobs.FACT).where(F.col("ds_utc") == F.lit(day)).drop("ds_utc")
+    ctx.store.replace_partitions(jobs.FACT, jobs.with_fact_partition(kept.unionByName(new_rows)), "ds_utc", touched)
 
 
 def _replace_quarantined(ctx: Context, affected: DataFrame, rows: DataFrame) -> None:
@@ -70,14 +73,7 @@ def backfill_kpi(ctx: Context, start, end) -> DataFrame:
     replaced as a whole; stored days outside it are untouched.
     """
     recomputed = marts.kpi_daily(ctx.spark, jobs.fact_frame(ctx, ("order_status",)).fact, None, start, end)
-    name = "gold/kpi_daily"
-    if ctx.store.exists(name):
-        outside = ctx.store.read(name).where(~in_range(F.col("ds_utc"), start, end))
-        content = outside.unionByName(recomputed)
-    else:
-        content = recomputed
-    stored = ctx.store.replace(name, content)
-    return stored.where(in_range(F.col("ds_utc"), start, end))
+    return daily_marts.replace_range(ctx, "kpi_daily", recomputed, (as_date(start), as_date(end)))
 
 
 def fact_incremental(spark, data_dir: str) -> DataFrame:
@@ -100,7 +96,7 @@ def _measures(name: str, mart: DataFrame) -> DataFrame:
 def daily_marts_backfill(spark, data_dir: str, start=BACKFILL_START, end=BACKFILL_END) -> DataFrame:
     """Replace a range of days in all five daily marts; returns their stored measures, one per row."""
     days = [start + dt.timedelta(days=n) for n in range((end - start).days + 1)]
-    stored = jobs.rebuild_marts(Context(spark, data_dir), days)
+    stored = jobs.rebuild_marts(Context(spark, data_dir), days, daily_marts.REPORTED)
     return reduce(DataFrame.unionByName, (_measures(name, mart) for name, mart in stored.items()))
 
 

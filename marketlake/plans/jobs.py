@@ -11,7 +11,7 @@ operators, so a caller can run the same job for another day.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -209,14 +209,16 @@ def with_fact_partition(df: DataFrame) -> DataFrame:
 
     Range partitioning on (date, order) keeps each task to a few dates, so the
     write produces about one file per task and date instead of one per task
-    for every date.
+    for every date. Within a file rows stand by order, so that a lookup of an
+    order skips most of it.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (df.withColumn("ds_utc", utc_day(F.col("order_purchase_ts")))
-            .repartitionByRange(n, "ds_utc", "order_id"))
+            .repartitionByRange(n, "ds_utc", "order_id").sortWithinPartitions("ds_utc", "order_id"))
 
 
 def write_fact(ctx: Context, parts: fact.FactParts) -> DataFrame:
+    parts = parts.stored()
     ctx.write_quarantine(FACT_SOURCE, fact_quarantine(parts.quarantined))
     return ctx.store.replace(FACT, with_fact_partition(parts.fact), partition_by="ds_utc")
 
@@ -233,7 +235,7 @@ def fact_order_item(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = Context(spark, data_dir)
     df = marts.kpi_daily(spark, fact_frame(ctx, ("order_status",)).fact, None, *daily_marts.KPI_DAYS)
-    return ctx.store.upsert("gold/kpi_daily", df, "ds_utc")
+    return daily_marts.replace_range(ctx, "kpi_daily", df, daily_marts.KPI_DAYS)
 
 
 def kpi_daily_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,10 +243,16 @@ def kpi_daily_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.kpi_daily_per_order(spark, fact_frame(ctx, ("order_status",)).fact, None, *daily_marts.KPI_DAYS)
 
 
+def add_cohorts(ctx: Context, cohorts: DataFrame, ds: dt.date) -> DataFrame:
+    """Keep the cohorts as the snapshot of ``ds`` unless there is one; returns the stored snapshot."""
+    stored = ctx.store.insert_new("gold/cohort_monthly_retention", cohorts, ["ds_utc", "cohort_month", "active_month"])
+    return stored.where(F.col("ds_utc") == F.lit(ds))
+
+
 def cohort_monthly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = Context(spark, data_dir)
     df = marts.cohort_monthly_retention(ctx.conformed("orders"), ctx.conformed("customers"), COHORT_DS)
-    return ctx.store.insert_new("gold/cohort_monthly_retention", df, ["ds_utc", "cohort_month", "active_month"])
+    return add_cohorts(ctx, df, COHORT_DS)
 
 
 def cohort_retention_sized(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,7 +263,8 @@ def cohort_retention_sized(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = Context(spark, data_dir)
-    return ctx.store.upsert("gold/funnel_daily", marts.funnel_daily(spark, ctx.conformed("orders"), *daily_marts.FUNNEL_DAYS), "ds_utc")
+    df = marts.funnel_daily(spark, ctx.conformed("orders"), *daily_marts.FUNNEL_DAYS)
+    return daily_marts.replace_range(ctx, "funnel_daily", df, daily_marts.FUNNEL_DAYS)
 
 
 def payment_mix_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,7 +282,7 @@ def payment_mix_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_approval_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = Context(spark, data_dir)
     df = marts.payment_approval_daily(spark, ctx.conformed("orders"), *daily_marts.KPI_DAYS)
-    return ctx.store.upsert("gold/payment_approval_daily", df, "ds_utc")
+    return daily_marts.replace_range(ctx, "payment_approval_daily", df, daily_marts.KPI_DAYS)
 
 
 def delay_top_seller_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -373,19 +382,23 @@ def late_days(ctx: Context, cutoff) -> list[dt.date]:
     return [r["ds_utc"] for r in days.collect()]
 
 
-def rebuild_marts(ctx: Context, days: Collection[dt.date]) -> dict[str, DataFrame]:
-    """Recompute these days of the five daily marts from all rows; returns their stored rows."""
+def rebuild_marts(ctx: Context, days: Collection[dt.date], reported: Mapping[str, daily_marts.Days] | None = None) -> dict[str, DataFrame]:
+    """Recompute these days of the five daily marts from all rows; returns their stored rows.
+
+    ``reported`` limits the days of marts that report every day; without it they cover all of ``days``.
+    """
+    reported = reported or daily_marts.spanning(days)
     orders = ctx.conformed("orders").checkpoint()
     bought = fact.fact_parts(ctx.conformed("order_items"), orders, ctx.conformed("reviews"), ctx.conformed("payments")).fact
     bought = bought.where(utc_day(F.col("order_purchase_ts")).isin(*days)).checkpoint()
-    return daily_marts.replace_days(ctx, daily_marts.build(ctx, bought, orders, ctx.conformed("payments")), days)
+    return daily_marts.replace_days(ctx, daily_marts.build(ctx, bought, orders, ctx.conformed("payments"), reported), days, reported)
 
 
 def late_update_rebuild(spark: SparkSession, data_dir: str, cutoff=MERGE_CUTOFF) -> DataFrame:
     """Rebuild the daily marts for the days that late rows changed; returns the days."""
     ctx = Context(spark, data_dir)
     days = late_days(ctx, cutoff)
-    rebuild_marts(ctx, days)
+    rebuild_marts(ctx, days, daily_marts.REPORTED)
     return spark.createDataFrame([(day,) for day in days], "ds_utc date")
 
 

@@ -9,8 +9,9 @@ remove them, are still published.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +20,9 @@ from marketlake import schemas
 from marketlake.operators import conform, marts, quality
 from marketlake.operators.quality import orphan_count
 from marketlake.plans import daily_marts, jobs
-from marketlake.plans.context import Context
+from marketlake.plans.context import QUARANTINE, Context
 from marketlake.schemas import Entity
+from marketlake.session import side_by_side
 
 LOAD_STATS = ("entity", "rows_in", "rows_dropped", "rows_quarantined", "rows_superseded", "rows_kept", "orphans")
 
@@ -67,10 +69,8 @@ def core_load(ctx: Context, as_of=jobs.SUITE_AS_OF) -> LoadResult:
     tables are published. ``blocked`` tells callers that a hard check failed, so
     that no fact or mart may be built on these tables as they are.
     """
-    staged = {}
-    for e in schemas.CORE:
-        ctx.write_quarantine(e.raw_table, ctx.quarantine_of(e.name))
-        staged[e.name] = ctx.store.stage(f"ods/{e.name}", ctx.conformed(e.name))
+    ctx.store.replace_partitions(QUARANTINE, _union([ctx.quarantine_of(e.name) for e in schemas.CORE]), "src_table", [e.raw_table for e in schemas.CORE])
+    staged = side_by_side({e.name: partial(ctx.store.stage, f"ods/{e.name}", ctx.conformed(e.name)) for e in schemas.CORE})
     frames = {n: ctx.store.read_version(f"ods/{n}", m) for n, m in staged.items()}
     checks = quality.dq_suite(frames["orders"], frames["order_items"], frames["payments"], frames["reviews"],
                               ctx.raw["orders"], as_of)
@@ -88,9 +88,8 @@ def core_load(ctx: Context, as_of=jobs.SUITE_AS_OF) -> LoadResult:
 
 def dimension_load(ctx: Context, items: DataFrame | None = None) -> LoadResult:
     """Products, sellers, geolocation and category names, then item references to them."""
-    tables = {}
-    for e in schemas.DIMENSIONS:
-        tables[e.name] = ctx.publish_conformed(e.name)
+    ctx.store.replace_partitions(QUARANTINE, _union([ctx.quarantine_of(e.name) for e in schemas.DIMENSIONS]), "src_table", [e.raw_table for e in schemas.DIMENSIONS])
+    tables = side_by_side({e.name: partial(ctx.store.replace, f"ods/{e.name}", ctx.conformed(e.name)) for e in schemas.DIMENSIONS})
     items = items if items is not None else ctx.conformed("order_items")
     orphans = {
         "products": orphan_count(items, tables["products"], "product_id"),
@@ -109,15 +108,16 @@ def _hold_back(ctx: Context, name: str, held: DataFrame, rest: DataFrame, reason
     return ctx.store.replace(f"ods/{name}", rest.select(held.columns))
 
 
-def daily_run(ctx: Context, as_of=jobs.SUITE_AS_OF, cohort_ds=jobs.COHORT_DS, kpi_days=daily_marts.KPI_DAYS,
-              funnel_days=daily_marts.FUNNEL_DAYS) -> DataFrame:
+def daily_run(ctx: Context, as_of=jobs.SUITE_AS_OF, cohort_ds=jobs.COHORT_DS,
+              reported: Mapping[str, daily_marts.Days] = daily_marts.REPORTED) -> DataFrame:
     """Run every stage in order; returns ``(table_name, rows)`` per table written.
 
     Items whose order isn't conformed and reviews without a score wait in
     quarantine; the checks then judge the rest. A failed hard check stops the
     run after the results of ``as_of`` are saved, and the fact and marts keep
     their previous versions. Each run conforms all raw rows again, so a held
-    item returns once its order has arrived.
+    item returns once its order has arrived. Stored days that a mart isn't asked
+    to report stay as they were.
     """
     t = core_load(ctx, as_of).tables
     t |= dimension_load(ctx, t["order_items"]).tables
@@ -133,11 +133,10 @@ def daily_run(ctx: Context, as_of=jobs.SUITE_AS_OF, cohort_ds=jobs.COHORT_DS, kp
         parts = jobs.fact.fact_parts(t["order_items"], t["orders"], t["reviews"], t["payments"])
         sold = jobs.write_fact(ctx, parts).drop("ds_utc")
         written["fact_order_item"] = sold
-        cohorts = marts.cohort_monthly_retention(t["orders"], t["customers"], cohort_ds)
-        stored = ctx.store.insert_new("gold/cohort_monthly_retention", cohorts, ["ds_utc", "cohort_month", "active_month"])
-        written["cohort_monthly_retention"] = stored.where(F.col("ds_utc") == F.lit(cohort_ds))
-        for name, mart in daily_marts.build(ctx, sold, t["orders"], t["payments"], kpi_days, funnel_days).items():
-            written[name] = ctx.store.replace(f"gold/{name}", mart)
+        written["cohort_monthly_retention"] = jobs.add_cohorts(ctx, marts.cohort_monthly_retention(t["orders"], t["customers"], cohort_ds), cohort_ds)
+        built = daily_marts.build(ctx, sold, t["orders"], t["payments"], reported)
+        written |= side_by_side({name: partial(daily_marts.replace_range, ctx, name, mart, reported[name]) if name in reported
+                                 else partial(ctx.store.replace, f"gold/{name}", mart) for name, mart in built.items()})
     return _union([df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows")) for name, df in written.items()])
 
 

@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 
 def ensure_utc(spark: SparkSession) -> None:
     """All times in the data are UTC; dates are taken in UTC."""
@@ -14,6 +19,19 @@ def ensure_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def list_in_driver(spark: SparkSession) -> None:
+    """Let a local session list folders itself: a job with a task per partition folder pays only on a cluster."""
+    if spark.sparkContext.master.startswith("local"):
+        spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
+
+
+def side_by_side(tasks: Mapping[str, Callable[[], T]]) -> dict[str, T]:
+    """Run independent jobs at the same time and return their results by name; the first failure is raised at the end."""
+    with ThreadPoolExecutor(max(1, len(tasks))) as pool:
+        running = {name: pool.submit(task) for name, task in tasks.items()}
+    return {name: done.result() for name, done in running.items()}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 

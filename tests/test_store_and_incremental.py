@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketlake import schemas
 from marketlake.operators import dimensions, merge, quality
 from marketlake.plans.context import Context
-from marketlake.plans import incremental, jobs, pipeline
+from marketlake.plans import daily_marts, incremental, jobs, pipeline
 from marketlake.sources.store import TableStore
 
 from .builders import at, raw
@@ -180,11 +180,11 @@ def test_daily_run_holds_items_until_their_order_arrives(spark, tmp_path):
 
     items = [dict(order_id=name, order_item_id="1", product_id="p", seller_id="s", price="1", freight_value="1") for name in ("known", "late")]
     empty = {n: raw(spark, schemas.BY_NAME[n], []) for n in schemas.BY_NAME}
-    days = (dt.date(2025, 1, 1), dt.date(2025, 1, 3))
+    days = [dt.date(2025, 1, 1), dt.date(2025, 1, 3)]
     for load, orders in enumerate(([order("known", 0)], [order("known", 0), order("late", 1)])):
         _write_raw(spark, f"{tmp_path}/{load}", empty | {"orders": raw(spark, schemas.ORDERS, orders), "order_items": raw(spark, schemas.ORDER_ITEMS, items)})
         ctx = Context(spark, f"{tmp_path}/{load}", f"{tmp_path}/stored")
-        written = {r["table_name"]: r["rows"] for r in pipeline.daily_run(ctx, at(load), days[0], days, days).collect()}
+        written = {r["table_name"]: r["rows"] for r in pipeline.daily_run(ctx, at(load), days[0], daily_marts.spanning(days)).collect()}
         assert len(written) == 16 and written["fact_order_item"] == written["conform_order_items"] == load + 1
         assert ctx.store.read("quarantine").where("src_table = 'ods.order_items'").count() == 1 - load
     assert ctx.store.read("gold/kpi_daily").where("orders = 2").count() == 1
