@@ -5,7 +5,8 @@ are thrown at the region that each shingle and its weight span; every
 coordinate of the signature keeps its earliest dart. Documents that agree in a
 band of coordinates are candidates: first each with the lowest and highest of
 its band, which settles groups of copies, then all that are still in different
-classes. Candidates are compared exactly.
+classes. Candidates are compared exactly; the second time where they meet, so that
+only links that join classes leave the comparison.
 """
 
 from __future__ import annotations
@@ -116,13 +117,13 @@ def bands(sign: np.ndarray) -> np.ndarray:
 
 
 def _profiles(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Per text with words: its key, its band hashes, and its signature in 32 bits a coordinate."""
+    """Per text with words: its key, its band hashes, and its signature in 16 bits a coordinate."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             signed = [(k, signature(*s)) for k, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True) if len((s := shingles(t))[0])]
             ids = pa.array([k for k, _ in signed], batch.schema.field(0).type)
-            short = pa.array([(s >> _U(32)).astype("<u4").tobytes() for _, s in signed], pa.binary())
+            short = pa.array([(s >> _U(48)).astype("<u2").tobytes() for _, s in signed], pa.binary())
             yield pa.RecordBatch.from_arrays([ids, pa.array([bands(s).tolist() for _, s in signed], pa.list_(pa.int64())), short], ["id", "bands", "signature"])
 
     return docs.select(key, text).mapInArrow(run, f"id {docs.schema[key].dataType.simpleString()}, bands array<long>, signature binary")
@@ -158,31 +159,55 @@ def _similar(pairs: DataFrame, similarity: float) -> DataFrame:
     return pairs.mapInArrow(run, pairs.select("a", "b").schema)
 
 
+def _elements(ids: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
+    """The multisets of the documents with these ids (a column `id`, repeats allowed)."""
+    return _multisets(docs.join(shuffled(ids.distinct()), docs[key] == F.col("id"), "left_semi"), key, text).checkpoint()
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, key: str, text: str, similarity: float) -> DataFrame:
     """Those of the pairs (a, b) whose texts reach the similarity."""
-    needed = shuffled(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
-    elements = _multisets(docs.join(needed, docs[key] == needed["id"], "left_semi"), key, text).checkpoint()
+    elements = _elements(pairs.select(F.col("a").alias("id")).union(pairs.select("b")), docs, key, text)
     both = pairs.join(shuffled(elements.select(F.col("id").alias("a"), F.col("elements").alias("x"))), "a").join(shuffled(elements.select(F.col("id").alias("b"), F.col("elements").alias("y"))), "b")
     return _similar(both, similarity).checkpoint()
 
 
-def _alike(block: pa.Table) -> pa.Table:
-    """Pairs of a block with enough equal coordinates, of different classes and not both of one side."""
-    ids, classes, side = block.column("id").combine_chunks(), block.column("class").combine_chunks().dictionary_encode().indices.to_numpy(), block.column("own").to_numpy()
-    signs = np.frombuffer(b"".join(block.column("signature").to_pylist()), "<u4").reshape(len(ids), COORDINATES)
-    one_side = side.min() == side.max()
+def _joining(block: pa.Table, similarity: float) -> pa.Table:
+    """Links within a block that join classes: fewer than it has documents.
+
+    Equal coordinates of the signatures rule most pairs out; the others are compared exactly.
+    """
+    ids, side = block.column("id").combine_chunks(), block.column("own").to_numpy()
+    root = block.column("class").combine_chunks().dictionary_encode().indices.to_numpy().copy()
+    signs = np.frombuffer(b"".join(block.column("signature").to_pylist()), "<u2").reshape(len(ids), COORDINATES)
+    texts = block.column("elements").to_pylist()
+    size = np.array([len(t) // 4 for t in texts])
+    start = np.cumsum(size) - size
+    codes = np.unique(np.frombuffer(b"".join(texts), "<u4"), return_inverse=True)[1]
+    held, one_side = np.zeros(len(codes), bool), side.min() == side.max()
     left, right = [], []
     for i in range(len(ids) - 1):
-        near = (signs[i + 1 :] == signs[i]).sum(axis=1) >= EQUAL_COORDINATES
-        near &= (classes[i + 1 :] != classes[i]) & (one_side | (side[i + 1 :] != side[i]))
-        right.append(i + 1 + np.flatnonzero(near))
-        left.append(np.full(len(right[-1]), i))
-    left, right = (np.concatenate([np.empty(0, np.int64), *x]).astype(np.int64) for x in (left, right))
-    return pa.table({"a": ids.take(pa.array(left)), "b": ids.take(pa.array(right))})
-
-
-def _across(keys: DataFrame, profiles: DataFrame, component: DataFrame) -> DataFrame:
-    """Candidate pairs (a, b) that share a band but are in different classes so far.
+        after = slice(i + 1, None)
+        near = (root[after] != root[i]) & (one_side | (side[after] != side[i])) & (np.minimum(size[after], size[i]) >= similarity * np.maximum(size[after], size[i]))
+        others = i + 1 + np.flatnonzero(near)
+        others = others[(signs[others] == signs[i]).sum(axis=1) >= EQUAL_COORDINATES]
+        if not len(others):
+            continue
+        own = codes[start[i] : start[i] + size[i]]
+        held[own] = True
+        for j in others:
+            if root[j] == root[i]:
+                continue
+            common = np.count_nonzero(held[codes[start[j] : start[j] + size[j]]])
+            if common >= similarity * (size[i] + size[j] - common):
+                left.append(i)
+                right.append(j)
+                root[root == root[j]] = root[i]
+        held[own] = False
+    return pa.table({"a": ids.take(pa.array(left, pa.int64())), "b": ids.take(pa.array(right, pa.int64()))})
+
+
+def _across(keys: DataFrame, profiles: DataFrame, component: DataFrame, docs: DataFrame, key: str, text: str, similarity: float) -> DataFrame:
+    """Links (a, b) that join classes which share a band but are apart so far.
 
     The members of a band are split into blocks, and each two blocks meet in a
     comparison of their own. Members of the band's largest class don't meet
@@ -198,8 +223,10 @@ def _across(keys: DataFrame, profiles: DataFrame, component: DataFrame) -> DataF
     copy, spread = F.col("class") == F.col("top"), F.xxhash64("id")
     own = F.when(copy, F.col("rest") + F.pmod(spread, "copies")).otherwise(F.pmod(spread, "rest"))
     met = F.sequence(F.lit(0).cast("long"), F.col("rest") + F.when(copy, 0).otherwise(F.col("copies")) - 1)
-    rows = placed.join(shuffled(mixed), ["band", "value"]).join(shuffled(profiles.select("id", "signature")), "id").withColumn("own", own).withColumn("other", F.explode(met))
-    rows = rows.select("band", "value", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "id", "class", "signature")
+    meeting = placed.join(shuffled(mixed), ["band", "value"]).checkpoint()
+    compared = _elements(meeting.select("id"), docs, key, text).join(shuffled(profiles.select("id", "signature")), "id")
+    rows = meeting.join(shuffled(compared), "id").withColumn("own", own).withColumn("other", F.explode(met))
+    rows = rows.select("band", "value", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "id", "class", "signature", "elements")
     block = ["band", "value", "i", "j"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,10 +237,10 @@ def _across(keys: DataFrame, profiles: DataFrame, component: DataFrame) -> DataF
             of = np.stack([table.column(c).to_numpy() for c in block])
             ends = np.flatnonzero((of[:, 1:] != of[:, :-1]).any(axis=0)) + 1
             for start, end in zip([0, *ends[:-1]], ends, strict=False):
-                yield from _alike(table.slice(start, end - start)).to_batches()
+                yield from _joining(table.slice(start, end - start), similarity).to_batches()
             held = table.slice(ends[-1] if len(ends) else 0)
         if held is not None and len(held):
-            yield from _alike(held).to_batches()
+            yield from _joining(held, similarity).to_batches()
 
     kind = keys.schema["id"].dataType.simpleString()
     found = rows.repartition(*block).sortWithinPartitions(*block).mapInArrow(run, f"a {kind}, b {kind}")
@@ -226,9 +253,11 @@ def classes(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity
     Texts with equal bytes are one text, compared once. Classes join all texts
     that verified links connect; n_links counts the links that were needed to
     find the classes, not all that exist within them. NULL texts and texts
-    without words are each a class of their own. Keys must be unique and not
-    NULL.
+    without words are each a class of their own. Rows that share a key are one
+    document, and each gets its class; rows without a key are not searched and
+    have a NULL class.
     """
+    given, docs = docs, docs.where(F.col(key).isNotNull())
     copies = docs.where(F.col(text).rlike(r"[0-9A-Za-z]|[^\x00-\x7F]")).select(F.col(key).alias("id"), F.sha2(text, 256).alias("digest"))
     firsts = copies.groupBy("digest").agg(F.min("id").alias("first"))
     member = copies.join(shuffled(firsts), "digest").select("id", "first").checkpoint()
@@ -240,7 +269,7 @@ def classes(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity
     pairs = near.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct().checkpoint()
     links = _verified(pairs, docs, key, text, similarity)
     component = connected(links).checkpoint()
-    across = _verified(_across(keys, profiles, component).checkpoint(), docs, key, text, similarity)
+    across = _across(keys, profiles, component, docs, key, text, similarity).checkpoint()
     ends = across
     for end in ("a", "b"):
         ends = ends.join(shuffled(component.withColumnRenamed("id", end)), end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
@@ -248,4 +277,5 @@ def classes(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity
     counts = links.union(across).select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").count()
     found = member.join(shuffled(component.withColumnRenamed("id", "first")), "first", "left").join(shuffled(counts), "first", "left").withColumn("class", F.coalesce("component", "first"))
     found = found.join(shuffled(merged), "class", "left").select(F.col("id").alias(key), F.coalesce("class_id", "class").alias("class_id"), F.coalesce("count", F.lit(0)).cast("long").alias("n_links"))
-    return docs.select(key).join(shuffled(found), key, "left").select(key, F.coalesce("class_id", key).alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
+    found = found.groupBy(key).agg(F.min("class_id").alias("class_id"), F.max("n_links").alias("n_links"))
+    return given.select(key).join(shuffled(found), key, "left").select(key, F.coalesce("class_id", key).alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))

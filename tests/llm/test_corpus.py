@@ -108,6 +108,8 @@ def test_near_duplicates_join_copies_and_leave_the_rest(docs, empty):
     assert found[6] == found[7] == 5
     assert all(c == i for i, c in found.items() if i not in (6, 7))
     assert near_duplicates.classes(empty).count() == 0
+    repeated = docs.where("doc_id in (5, 7)").union(docs.where("doc_id = 7")).union(docs.where("doc_id = 6").withColumn("doc_id", F.lit(None).cast("long")))
+    assert sorted((r["doc_id"] or 0, r["class_id"] or 0) for r in near_duplicates.classes(repeated).collect()) == [(0, 0), (5, 5), (7, 5), (7, 5)]
 
 
 def test_near_duplicates_among_many_variants_of_one_text(spark, monkeypatch):
