@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,16 @@ def _in_one_task(links: DataFrame) -> DataFrame:
     return links.coalesce(1) if links.count() <= SMALL else links
 
 
+def _written(frame: DataFrame) -> DataFrame:
+    """The table, written to the shared folder and read back.
+
+    A checkpoint keeps what the planner knows about its rows, which doubles with every round of joins; a file doesn't.
+    """
+    path = f"{checkpoint_root(frame.sparkSession)}/components/{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def connected(links: DataFrame) -> DataFrame:
     """Columns `a` and `b` of links to one row per linked vertex: id, component (its smallest id).
 
@@ -34,18 +46,18 @@ def connected(links: DataFrame) -> DataFrame:
     end the rounds are put together from the last, smallest one back to the first.
     Links with a NULL end and links of a vertex with itself connect nothing.
     """
-    checkpoint_root(links.sparkSession)
-    links, rounds = _in_one_task(links.select("a", "b").where("a != b").distinct().checkpoint()), []
+    links, rounds = _in_one_task(_written(links.select("a", "b").where("a != b").distinct())), []
     while not rounds or not links.isEmpty():
         both = links.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
         least = both.groupBy("a").agg(F.min(_hashed("b", len(rounds) + 1)).alias("to"))
-        parent = least.select("a", F.least(_hashed("a", len(rounds) + 1), F.col("to"))["v"].alias("parent")).checkpoint()
+        parent = _written(least.select("a", F.least(_hashed("a", len(rounds) + 1), F.col("to"))["v"].alias("parent")))
         rounds.append(parent)
         ends = links.join(shuffled(parent.select("a", F.col("parent").alias("pa"))), "a").join(shuffled(parent.select(F.col("a").alias("b"), F.col("parent").alias("pb"))), "b")
-        links = _in_one_task(ends.where("pa != pb").select(F.least("pa", "pb").alias("a"), F.greatest("pa", "pb").alias("b")).distinct().checkpoint())
+        links = _in_one_task(_written(ends.where("pa != pb").select(F.least("pa", "pb").alias("a"), F.greatest("pa", "pb").alias("b")).distinct()))
     found = rounds.pop().select(F.col("a").alias("id"), F.col("parent").alias("root"))
     for parent in reversed(rounds):
         later = shuffled(found.withColumnRenamed("id", "parent"))
-        found = parent.join(later, "parent", "left").select(F.col("a").alias("id"), F.coalesce("root", "parent").alias("root")).checkpoint()
+        found = parent.join(later, "parent", "left").select(F.col("a").alias("id"), F.coalesce("root", "parent").alias("root"))
+        found = _written(found)
     smallest = found.groupBy("root").agg(F.min("id").alias("component"))
-    return found.join(shuffled(smallest), "root").select("id", "component")
+    return _written(found.join(shuffled(smallest), "root").select("id", "component"))

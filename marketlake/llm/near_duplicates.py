@@ -268,7 +268,7 @@ def classes(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity
     near = keys.join(shuffled(shared), ["band", "value"]).select("id", F.explode(F.array("low", "high")).alias("other")).where("id != other")
     pairs = near.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct().checkpoint()
     links = _verified(pairs, docs, key, text, similarity)
-    component = connected(links).checkpoint()
+    component = connected(links)
     across = _across(keys, profiles, component, docs, key, text, similarity).checkpoint()
     ends = across
     for end in ("a", "b"):
