@@ -8,6 +8,7 @@ so a hot key travels as one partial count instead of all its rows.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
@@ -330,12 +331,24 @@ def dq_outliers(items: DataFrame, k: float = 1.5, threshold: float = 5) -> DataF
     return _outlier_row(items, q1, q3, k, "outliers_price", threshold)
 
 
-def dq_outliers_approx(items: DataFrame, k: float = 1.5, threshold: float = 5, accuracy: int = 10000) -> DataFrame:
-    """As ``dq_outliers`` with quartiles from ``percentile_approx`` (rank error about n/accuracy)."""
-    cents = to_cents(F.col("price"))
-    q = items.agg(F.percentile_approx(cents, [0.25, 0.75], accuracy).alias("q")).first()["q"]
-    q1, q3 = (float(q[0]), float(q[1])) if q else (None, None)
-    return _outlier_row(items, q1, q3, k, "outliers_price", threshold)
+def dq_outliers_approx(items: DataFrame, k: float = 1.5, threshold: float = 5, size: int = 4096) -> DataFrame:
+    """As ``dq_outliers`` from one quantile sketch of the prices, in a single pass over the items.
+
+    Tasks build sketches of their own rows, and only those are merged. ``size`` sets the
+    precision: ranks are off by about 2.3 / size ** 0.9 of the rows, 0.13 percent by default,
+    and exact up to ``size`` prices. Both the quartiles and the share beyond the limits are
+    read from the sketch.
+    """
+    q1, q3 = (F.kll_sketch_get_quantile_bigint("sketch", F.lit(p)) for p in (0.25, 0.75))
+    merged = items.agg(F.kll_sketch_agg_bigint(to_cents(F.col("price")), size).alias("sketch"), F.count("price").alias("n"))
+    found = merged.select("sketch", F.when(F.col("n") > 0, F.array(q1, q3)).alias("q")).first()  # a few dozen KB at most
+    share = F.lit(None).cast("double")
+    if found["q"]:
+        low, high = found["q"][0] - k * (found["q"][1] - found["q"][0]), found["q"][1] + k * (found["q"][1] - found["q"][0])
+        below, within = (F.kll_sketch_get_rank_bigint("sketch", F.lit(edge).cast("long")) for edge in (math.ceil(low) - 1, math.floor(high)))
+        share = 100 * (1 + below - within)
+    m = items.sparkSession.createDataFrame([(found["sketch"],)], "sketch binary").agg(F.max(share).alias("a"))
+    return check_row(m, F.col("a"), "outliers_price", "ods.order_items", "soft", threshold, f"price beyond {k} IQR")
 
 
 #: Latitude and longitude of the country's bounding box, islands included.

@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake import schemas
+from marketlake.functions.dates import utc_day
 from marketlake.operators import audit, conform
 from marketlake.session import checkpoint_root, ensure_utc, list_in_driver, warehouse_for
 from marketlake.sources.raw import RawTables
 from marketlake.sources.store import TableStore
 
 QUARANTINE = "quarantine"
+PURCHASED = "order_purchase_timestamp"
+ORDER_EVENTS = (PURCHASED, "order_approved_at", "order_delivered_customer_date")
 
 
 class Context:
@@ -83,3 +88,31 @@ class Context:
         if since is not None:
             ctx.raw = ctx.raw.where(F.col("_ingested_at") >= midnight_after(since))
         return ctx
+
+    def orders_on(self, days: Collection[dt.date], events: Collection[str] = ORDER_EVENTS) -> DataFrame:
+        """Ids of orders that any raw version places on one of ``days`` by one of these times.
+
+        The conformed orders of those days are among them, so ``of_orders`` need not conform the rest.
+        """
+        on_day = reduce(Column.__or__, (utc_day(conform.typed_value(schemas.ORDERS, c)).isin(*days) for c in events))
+        return self.raw["orders"].where(on_day).select("order_id").distinct()
+
+    def of_orders(self, ids: DataFrame) -> "Context":
+        """The same landing folder with only those raw rows that decide the conformed rows of these orders.
+
+        A review may have named another order before, so all versions of a review that ever named
+        one of the orders are kept.
+        """
+        rows = {name: self.raw[name].join(ids, "order_id", "left_semi") for name in ("orders", "order_items", "payments")}
+        reviews = self.raw["reviews"]
+        rows["reviews"] = reviews.join(reviews.join(ids, "order_id", "left_semi").select("review_id"), "review_id", "left_semi")
+        ctx = Context(self.spark, self.data_dir, self.store.root)
+        ctx.raw = self.raw.with_rows(rows)
+        return ctx
+
+    def orders_since(self, cutoff) -> DataFrame:
+        """Ids of orders with a raw row ingested at or after ``cutoff``, and those that a review ingested since named before."""
+        new = self.since(cutoff)
+        reviews = self.raw["reviews"].join(new.raw["reviews"].select("review_id"), "review_id", "left_semi")
+        ids = [t.select("order_id") for t in (new.raw["orders"], new.raw["order_items"], new.raw["payments"], reviews)]
+        return reduce(DataFrame.union, ids).distinct()

@@ -13,7 +13,7 @@ from marketlake.functions.casts import MONEY_TYPE
 from marketlake.functions.dates import as_date, utc_day
 from marketlake.operators import fact, marts
 from marketlake.plans import daily_marts, jobs
-from marketlake.plans.context import QUARANTINE, Context
+from marketlake.plans.context import PURCHASED, QUARANTINE, Context
 
 FACT_DS = dt.date(2024, 11, 29)
 BACKFILL_START, BACKFILL_END = dt.date(2024, 3, 1), dt.date(2024, 3, 31)
@@ -28,16 +28,18 @@ def refresh_fact_date(ctx: Context, ds) -> DataFrame:
     affected orders are replaced. So an order whose purchase date changed
     leaves its old date and lands on its new one; orders without a purchase
     time have a partition of their own. Only touched dates are rewritten; the
-    list of touched dates is one row per date.
+    list of touched dates is one row per date. Of the raw rows, only those of
+    orders that some version places on ``ds`` are conformed.
     """
     day = as_date(ds)
     if not ctx.store.exists(jobs.FACT):
         jobs.write_fact(ctx, jobs.fact_frame(ctx))
-    orders = ctx.conformed("orders")
-    now_on_day = orders.where(utc_day(F.col("order_purchase_ts")) == F.lit(day)).select("order_id")
     was_on_day = ctx.store.read(jobs.FACT).where(F.col("ds_utc") == F.lit(day)).select("order_id")
+    candidates = ctx.of_orders(ctx.orders_on([day], [PURCHASED]).union(was_on_day).distinct().checkpoint())
+    orders = candidates.conformed("orders").checkpoint()
+    now_on_day = orders.where(utc_day(F.col("order_purchase_ts")) == F.lit(day)).select("order_id")
     affected = now_on_day.unionByName(was_on_day).distinct().checkpoint()
-    replace_orders(ctx, affected, orders, ctx.conformed("order_items"), ctx.conformed("reviews"), ctx.conformed("payments"))
+    replace_orders(ctx, affected, orders, *(candidates.conformed(name) for name in ("order_items", "reviews", "payments")))
     return ctx.store.read(jobs.FACT).where(F.col("ds_utc") == F.lit(day)).drop("ds_utc")
 
 

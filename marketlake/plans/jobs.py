@@ -33,6 +33,7 @@ LINEAGE_DS = dt.date(2025, 4, 1)
 FAILURE_RATE_AS_OF = dt.datetime(2024, 12, 1, tzinfo=UTC)
 DQ_RESULTS = "ops/dq_results"
 DQ_HISTORY = "ops/dq_check_history"
+KEY_SKETCHES = "ops/key_sketches"
 
 
 # -- conformed tables -----------------------------------------------------------
@@ -361,8 +362,24 @@ def key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.key_cardinality(Context(spark, data_dir).raw_map())
 
 
+def current_key_sketches(ctx: Context) -> DataFrame:
+    """The stored key sketches of all loads; only loads that are new or changed in size are read for it.
+
+    Sketches of loads that left the raw tables stay stored but are not returned.
+    """
+    load, sizes = ["table_name", "_ingested_at"], monitoring.load_sizes(ctx.raw_map()).checkpoint()
+    new = sizes
+    if ctx.store.exists(KEY_SKETCHES):
+        new = sizes.join(ctx.store.read(KEY_SKETCHES).select(*load, "row_count"), [*load, "row_count"], "left_anti")
+    since = new.agg(F.min("_ingested_at")).first()[0]
+    if since is not None or not ctx.store.exists(KEY_SKETCHES):
+        late = monitoring.key_sketches(ctx.raw.where(F.col("_ingested_at") >= F.lit(since)))
+        ctx.store.upsert(KEY_SKETCHES, late.join(new, load, "left_semi").coalesce(1), load)
+    return ctx.store.read(KEY_SKETCHES).join(sizes.select(*load), load, "left_semi")
+
+
 def key_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monitoring.key_cardinality_approx(Context(spark, data_dir).raw_map())
+    return monitoring.key_cardinality_approx(current_key_sketches(Context(spark, data_dir)))
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -375,23 +392,29 @@ def replayed_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_days(ctx: Context, cutoff) -> list[dt.date]:
-    """Days that rows ingested since ``cutoff`` changed; a list no longer than the calendar."""
-    before = ctx.before(cutoff)
+    """Days that rows ingested since ``cutoff`` changed; a list no longer than the calendar.
+
+    Only orders with such rows are conformed and compared.
+    """
+    after = ctx.of_orders(ctx.orders_since(cutoff).checkpoint())
+    before = after.before(cutoff)
     names = ("orders", "order_items", "payments", "reviews")
-    days = changes.late_update_rebuild({n: before.conformed(n) for n in names}, {n: ctx.conformed(n) for n in names})
+    days = changes.late_update_rebuild({n: before.conformed(n) for n in names}, {n: after.conformed(n) for n in names})
     return [r["ds_utc"] for r in days.collect()]
 
 
 def rebuild_marts(ctx: Context, days: Collection[dt.date], reported: Mapping[str, daily_marts.Days] | None = None) -> dict[str, DataFrame]:
-    """Recompute these days of the five daily marts from all rows; returns their stored rows.
+    """Recompute these days of the five daily marts; returns their stored rows.
 
-    ``reported`` limits the days of marts that report every day; without it they cover all of ``days``.
+    Only orders with an event on one of the days are conformed. ``reported`` limits the
+    days of marts that report every day; without it they cover all of ``days``.
     """
     reported = reported or daily_marts.spanning(days)
-    orders = ctx.conformed("orders").checkpoint()
-    bought = fact.fact_parts(ctx.conformed("order_items"), orders, ctx.conformed("reviews"), ctx.conformed("payments")).fact
+    on_days = ctx.of_orders(ctx.orders_on(days).checkpoint())
+    orders, payments = on_days.conformed("orders").checkpoint(), on_days.conformed("payments").checkpoint()
+    bought = fact.fact_parts(on_days.conformed("order_items"), orders, on_days.conformed("reviews"), payments).fact
     bought = bought.where(utc_day(F.col("order_purchase_ts")).isin(*days)).checkpoint()
-    return daily_marts.replace_days(ctx, daily_marts.build(ctx, bought, orders, ctx.conformed("payments"), reported), days, reported)
+    return daily_marts.replace_days(ctx, daily_marts.build(ctx, bought, orders, payments, reported), days, reported)
 
 
 def late_update_rebuild(spark: SparkSession, data_dir: str, cutoff=MERGE_CUTOFF) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake import schemas
@@ -41,4 +43,12 @@ class RawTables:
         """The same tables with a row filter applied to each (e.g. an ingest-time cutoff)."""
         out = RawTables(self.spark, self.data_dir)
         out._filter = condition if self._filter is None else (self._filter & condition)
+        out._frames = {name: df.where(condition) for name, df in self._frames.items()}
+        return out
+
+    def with_rows(self, frames: Mapping[str, DataFrame]) -> "RawTables":
+        """The same tables, with these rows in place of all rows of the tables named."""
+        out = RawTables(self.spark, self.data_dir)
+        out._filter = self._filter
+        out._frames = self._frames | frames
         return out

@@ -174,6 +174,24 @@ def test_late_days_are_rebuilt_in_fact_and_marts(spark, tmp_path):
     assert rows[2]["paid"] is None and rows[4]["paid"] == 2
 
 
+def test_orders_with_late_rows_decide_the_late_days(spark, tmp_path):
+    def review(name, order_id, score, day):
+        return dict(review_id=name, order_id=order_id, review_score=score, _ingested_at=at(day))
+
+    orders = [dict(order_id=name, customer_id="c", order_status="delivered", order_purchase_timestamp=f"2024-05-0{n} 10:00:00", _ingested_at=at(0))
+              for n, name in enumerate(("quiet", "left", "joined", "repeated"), 1)]
+    reviews = [review("moves", "left", "5", 0), review("moves", "joined", "5", 9), review("stays", "quiet", "4", 0),
+               review("again", "repeated", "3", 0), review("again", "repeated", "3", 9)]
+    empty = {n: raw(spark, schemas.BY_NAME[n], []) for n in schemas.BY_NAME}
+    _write_raw(spark, str(tmp_path / "raw"), empty | {"orders": raw(spark, schemas.ORDERS, orders), "reviews": raw(spark, schemas.REVIEWS, reviews)})
+    ctx = Context(spark, str(tmp_path / "raw"), str(tmp_path / "wh"))
+    late = ctx.orders_since(at(5))
+    assert {r["order_id"] for r in late.collect()} == {"left", "joined", "repeated"}
+    assert ctx.of_orders(late).conformed("orders").count() == 3
+    assert sorted(d.day for d in jobs.late_days(ctx, at(5))) == [2, 3]
+    assert {r["order_id"] for r in ctx.orders_on([dt.date(2024, 5, 1)]).collect()} == {"quiet"}
+
+
 def test_daily_run_holds_items_until_their_order_arrives(spark, tmp_path):
     def order(name, day):
         return dict(order_id=name, customer_id="c", order_status="delivered", order_purchase_timestamp="2025-01-02 10:00:00", _ingested_at=at(day))
