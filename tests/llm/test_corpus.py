@@ -231,3 +231,34 @@ def test_licences_come_from_the_file_or_the_nearest_directory(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.py", "some code"), ("a/b/COPYING.txt", "Licensed under the Apache License, Version 2.0."), ("a/y.py", "text\nThis work is licensed under the GNU General Public License, version 3."), ("z.py", None), (None, "driver licence"), ("a/z.py", "driver's licence and other papers were lost on the way")]
     found = {r["path"]: (r["licence"], r["origin"], r["directory"]) for r in licences.scan(spark.createDataFrame(files, "path string, text string")).collect()}
     assert found == {"a/LICENSE": ("MIT", "file", None), "a/b/c/x.py": ("Apache-2.0", "directory", "a/b"), "a/b/COPYING.txt": ("Apache-2.0", "file", None), "a/y.py": ("GPL-3.0", "file", None), "z.py": (None, None, None), None: (None, None, None), "a/z.py": ("MIT", "directory", "a")}
+
+
+def test_licence_texts_and_headers_are_told_apart(spark):
+    texts = {licence: t for level, licence, t in licences.templates() if level == licences.TEXT}
+    gnu2 = """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details.
+
+You should have received a copy of the GNU General Public License along
+with this program; if not, write to the Free Software Foundation, Inc.,
+51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA."""
+    headers = {licence: t for level, licence, t in licences.templates() if level == licences.BLOCK} | {"GPL-2.0": gnu2}
+    files, expected = [], {}
+    for licence, t in texts.items():
+        files.append((f"text/{licence}/LICENSE", t.replace("<year>", "2024").replace("<owner>", "Example Makers")))
+        files.append((f"text/{licence}/src/a.py", "x = 1"))
+        expected |= {f"text/{licence}/LICENSE": ([licence], "file"), f"text/{licence}/src/a.py": ([], "directory")}
+    for licence, t in headers.items():
+        commented = "".join(f"# {line}".rstrip() + "\n" for line in f"Copyright 2024 Example Makers\n\n{t}".split("\n"))
+        files += [(f"code/{licence}.py", f"{commented}import os\n" + prose(3000)), (f"plain/{licence}.txt", f"{prose(300)}\n\n{t}\n\n{prose(3000)}")]
+        expected |= {f"code/{licence}.py": ([licence], "file"), f"plain/{licence}.txt": ([licence], "file")}
+    found = {r["path"]: r for r in licences.scan(spark.createDataFrame(files, "path string, text string").repartition(3)).collect()}
+    assert {path: (r["licences"], r["origin"]) for path, r in found.items()} == expected
+    assert all(found[f"text/{licence}/src/a.py"]["licence"] == licence for licence in texts)
+    assert licences.scan(spark.createDataFrame([], "path string, text string")).count() == 0
