@@ -1,13 +1,12 @@
 """Keeping the conformed orders table current from the raw order stream.
 
-Valid rows of each micro-batch feed a streaming aggregation that keeps, per
-order id, the greatest ``(ingest time, source columns)`` struct in Spark's
-state store. That maximum does not depend on arrival order, so late loads and
-replayed loads converge to the same winner, and the state survives restarts
-through the checkpoint. Changed winners are merged into the stored table,
-which is partitioned by a hash bucket of the order id, so a micro-batch
-rewrites only the buckets it touches. Invalid rows go to quarantine per
-micro-batch.
+The stored table is the stream's state: it keeps the winning raw row of each
+order. Valid rows of a micro-batch are put beside the stored rows, and per order
+the greatest ``(ingest time, source columns)`` struct stays. That maximum does not
+depend on arrival order, so late loads, replayed loads and a micro-batch that is
+repeated after a restart converge to the same winner. The table is partitioned by
+a hash bucket of the order id, so a micro-batch rewrites only the buckets it
+touches, each in one task. Invalid rows go to quarantine per micro-batch.
 """
 
 from __future__ import annotations
@@ -29,19 +28,19 @@ def _bucket() -> F.Column:
     return F.pmod(F.xxhash64("order_id"), F.lit(BUCKETS)).cast("int")
 
 
-def merge_winners(store: TableStore, winners: DataFrame) -> None:
-    """Replace stored rows of the changed order ids, rewriting only their buckets."""
-    rows = winners.select(*ENTITY.columns, "_batch_id", "_ingested_at").withColumn("_bucket", _bucket())
+def merge_latest(store: TableStore, valid: DataFrame) -> None:
+    """Replace stored orders by the valid rows that come after them, rewriting only the touched buckets."""
+    rows = valid.select(*ENTITY.columns, "_batch_id", "_ingested_at").withColumn("_bucket", _bucket()).persist()
     touched = [r["_bucket"] for r in rows.select("_bucket").distinct().collect()]  # at most BUCKETS values
-    if not touched:
-        return
-    if store.exists(TABLE):
-        kept = (store.read(TABLE).where(F.col("_bucket").isin(*touched))
-                .join(rows.select("order_id"), "order_id", "left_anti"))
-        content = kept.unionByName(rows)
-    else:
+    if touched:
         content = rows
-    store.replace_partitions(TABLE, content, "_bucket", [str(b) for b in touched])
+        if store.exists(TABLE):
+            content = rows.unionByName(store.read(TABLE).where(F.col("_bucket").isin(*touched)))
+        order_fields = ["_ingested_at", *ENTITY.columns, "_batch_id"]
+        latest = content.repartition(BUCKETS, "_bucket").groupBy("_bucket", "order_id").agg(F.max(F.struct(*order_fields)).alias("_w"))
+        store.replace_partitions(TABLE, latest.select(*[F.col(f"_w.{c}") for c in (*ENTITY.columns, "_batch_id", "_ingested_at")], "_bucket"),
+                                 "_bucket", touched)
+    rows.unpersist()
 
 
 def start_order_upsert(spark: SparkSession, source: DataFrame, store: TableStore, checkpoint: str,
@@ -52,12 +51,7 @@ def start_order_upsert(spark: SparkSession, source: DataFrame, store: TableStore
     """
     checked = conform.with_reasons(source, ENTITY)
     valid = checked.where(F.col(conform.REASONS) == "").drop(conform.REASONS)
-    order_fields = ["_ingested_at", *ENTITY.columns, "_batch_id"]
-    latest = valid.groupBy("order_id").agg(F.max(F.struct(*order_fields)).alias("_w")).select(
-        *[F.col(f"_w.{c}").alias(c) for c in order_fields])
-
-    upsert = (latest.writeStream.outputMode("update")
-              .foreachBatch(lambda batch, _: merge_winners(store, batch))
+    upsert = (valid.writeStream.foreachBatch(lambda batch, _: merge_latest(store, batch))
               .option("checkpointLocation", f"{checkpoint.rstrip('/')}/upsert")
               .trigger(availableNow=True).start())
 
