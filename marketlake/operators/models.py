@@ -67,7 +67,7 @@ def review_score_model(orders: DataFrame, items: DataFrame, payments: DataFrame,
     """
     labelled = (review_features(orders, items, payments)
                 .join(order_review(reviews).where(F.col("review_score").isNotNull()), "order_id", "inner")
-                .withColumn("label", F.col("review_score").cast("double")))
+                .withColumn("label", F.col("review_score").cast("double"))).checkpoint()  # fitting reads it several times
     train, test = labelled.where(~held_out("order_id")), labelled.where(held_out("order_id"))
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="payment_type", outputCol="pt_idx", handleInvalid="keep"),
