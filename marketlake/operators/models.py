@@ -120,7 +120,8 @@ def fit_churn(training: DataFrame):
         VectorAssembler(inputCols=CHURN_FEATURES, outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
     ])
-    return pipeline.fit(training.where(~held_out("customer_unique_id")))
+    examples = training.where(~held_out("customer_unique_id")).select(*CHURN_FEATURES, "label")
+    return pipeline.fit(examples.checkpoint())  # fitting reads them several times
 
 
 def churn_probability(model, features: DataFrame) -> DataFrame:

@@ -29,3 +29,12 @@ def test_review_model_joins_its_examples_once(spark):
     found = models.review_score_model(orders, items, payments, reviews)
     assert found.count() == ids.where(models.held_out("order_id")).count()
     assert seen.value == 60
+
+
+def test_churn_model_works_out_its_examples_once(spark):
+    checkpoint_root(spark)
+    recency, seen = counted(spark, F.col("id").cast("double"), "double")
+    people = spark.range(60).select(F.col("id").cast("string").alias("customer_unique_id"), (F.col("id") % 2).cast("double").alias("label"),
+                                    recency.alias("recency_days"), *(F.lit(0.5).alias(c) for c in models.CHURN_FEATURES if c != "recency_days"))
+    models.fit_churn(people)
+    assert seen.value == people.where(~models.held_out("customer_unique_id")).count()
