@@ -51,8 +51,9 @@ def source_schema(columns: Iterable[str]) -> T.StructType:
 
 
 def source_key() -> Column:
-    """Path of the file that a row was read from."""
-    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    """Path of the file that a row was read from. It is worked out for every row, so only paths with escapes are decoded."""
+    path = F.col("_metadata.file_path")
+    return F.when(F.contains(path, F.lit("%")), F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))).otherwise(path)
 
 
 def partition_of(key: str) -> tuple[str, str]:
@@ -63,7 +64,8 @@ def partition_of(key: str) -> tuple[str, str]:
 def with_source(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The columns of rows just read from files, with their load and file."""
     keyed = rows.select(*columns, source_key().alias("_src_key"))
-    return keyed.withColumns({"_batch_id": F.regexp_extract("_src_key", BATCH_NAME, 1), "_src_file": F.md5("_src_key")})
+    name = F.substring_index("_src_key", "/", -1)  # a pattern over the whole path costs more than parsing the row
+    return keyed.withColumns({"_batch_id": F.substring_index(name, ".", 1), "_src_file": F.md5("_src_key")})
 
 
 def read_export(spark: SparkSession, paths: str | list[str], columns: Sequence[str]) -> DataFrame:
