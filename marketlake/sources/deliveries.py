@@ -69,7 +69,7 @@ def load_new_files(spark: SparkSession, landing: str, calendar: DataFrame, store
             layouts.setdefault(_columns(f["header"]), []).append(f["path"])
         rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [read_export(spark, paths, columns) for columns, paths in layouts.items()])
         tags = spark.createDataFrame([(f["path"], f["etag"]) for f in files], "_src_key string, _src_etag string")
-        rows = stamp(rows.join(tags, "_src_key"), calendar, e)
+        rows = stamp(rows.join(F.broadcast(tags), "_src_key"), calendar, e)  # one tag per file
         lacking = {c: F.lit(None).cast("string") for c in e.columns if c not in rows.columns}
         added = [c for c in rows.columns if c not in (*e.columns, *SOURCE_COLUMNS)]
         rows = rows.withColumns(lacking).select(*e.columns, *added, *SOURCE_COLUMNS)
