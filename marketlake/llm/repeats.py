@@ -10,9 +10,12 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from marketlake.llm import blocks, suffixes
@@ -24,32 +27,147 @@ PASSAGE = 64
 HASHED = 24
 #: Shards of passages for each shuffle partition: they bound the text that is sorted at once.
 PARTS = 4
+#: Positions hashed at once, and bytes of passages sorted at once: as many as a core's cache holds.
+STRETCH = 1 << 14
+SORTED = 1 << 19
 _U = np.uint64
+_LAST = np.iinfo(np.int64).max
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> _U(31))) * _U(0x7FB5D329728EA185)
-    return x ^ (x >> _U(27))
+def _powers(base: int) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        return np.multiply.accumulate(np.append(_U(1), np.full(STRETCH + LENGTH, base, _U)))
 
 
-def filed(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Passages of a document: hash, first start and number of the strings in each."""
-    if len(data) < LENGTH:
-        return np.empty(0, _U), np.empty(0, np.int64), np.empty(0, np.int64)
-    h = np.frombuffer(data, np.uint8).astype(_U) + _U(1)
-    for step in (1, 2, 4, 8, HASHED - 16):
-        h = _mixed(h[:-step] * _U(0x9E3779B97F4A7C15) + h[step:])
+_BASE = 0x9E3779B97F4A7C15
+_UP, _DOWN = _powers(_BASE), _powers(pow(_BASE, -1, 1 << 64))
+_LETTERS = np.random.default_rng(1).integers(1, 1 << 64, 256, _U, endpoint=False)
+
+
+def _filed_under(data: np.ndarray) -> np.ndarray:
+    """For each string of LENGTH bytes, the smallest hash in it. Hashes are differences of one running sum."""
+    total = np.cumsum(_LETTERS[data] * _UP[: len(data)])
+    h = total[HASHED - 1 :].copy()
+    h[1:] -= total[:-HASHED]
+    h *= _DOWN[: len(h)]
+    h ^= h >> _U(32)
+    h *= _U(0x7FB5D329728EA185)
     width = LENGTH - HASHED + 1
     for step in (1, 2, 4, 8, width - 16):
         h = np.minimum(h[:-step], h[step:])
-    first = np.flatnonzero(np.append(True, h[1:] != h[:-1]))
-    n = np.diff(np.append(first, len(h)))
-    if n.max() > PASSAGE:
-        pieces = -(-n // PASSAGE)
-        number = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        first, left = np.repeat(first, pieces) + number * PASSAGE, np.repeat(n, pieces) - number * PASSAGE
-        n = np.minimum(left, PASSAGE)
-    return h[first], first, n
+    return h
+
+
+@dataclass
+class Passages:
+    """Passages of joined documents: hash, first start, number of strings and document of each."""
+
+    hash: np.ndarray
+    first: np.ndarray
+    n: np.ndarray
+    doc: np.ndarray
+
+    def where(self, chosen: np.ndarray) -> Passages:
+        return Passages(self.hash[chosen], self.first[chosen], self.n[chosen], self.doc[chosen])
+
+
+def filed(data: bytes, bounds: np.ndarray) -> Passages:
+    """Passages of the documents between these bounds; none crosses a bound."""
+    letters = np.frombuffer(data, np.uint8)
+    opens = np.zeros(len(data) + 1, bool)
+    opens[bounds] = True
+    hashes, firsts = [np.empty(0, _U)], [np.empty(0, np.int64)]
+    for at in range(0, len(data) - LENGTH + 1, STRETCH):
+        h = _filed_under(letters[at : at + STRETCH + LENGTH - 1])
+        new = opens[at : at + len(h)].copy()
+        new[1:] |= h[1:] != h[:-1]
+        new[0] |= at == 0 or h[0] != before
+        before = h[-1]
+        first = np.flatnonzero(new)
+        hashes.append(h[first])
+        firsts.append(first + at)
+    h, first = np.concatenate(hashes), np.concatenate(firsts)
+    doc = np.searchsorted(bounds, first, "right") - 1
+    n = np.minimum(np.append(first[1:], len(data)), bounds[doc + 1] - LENGTH + 1) - first
+    found = Passages(h, first, n, doc).where(n > 0)
+    if len(found.n) and found.n.max() > PASSAGE:
+        pieces = -(-found.n // PASSAGE)
+        skipped = (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * PASSAGE
+        found = found.where(np.repeat(np.arange(len(pieces)), pieces))
+        found.first, found.n = found.first + skipped, np.minimum(found.n - skipped, PASSAGE)
+    return found
+
+
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values stand in a sorted array; the work depends on the values, not on the array's length."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
+def _full(n: np.ndarray) -> np.ndarray:
+    """A bit for each of n strings."""
+    return ~_U(0) >> (PASSAGE - n).astype(_U)
+
+
+def _by_shard(of: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard and the places that have it."""
+    order = np.argsort(of.astype(np.int32), kind="stable")
+    shards, first = np.unique(of[order], return_index=True)
+    yield from zip(shards.tolist(), np.split(order, first[1:]) if len(shards) else [], strict=True)
+
+
+def _repeated(passages: pa.Array, keys: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which strings of each passage begin in a smaller document than its own, as bits.
+
+    Equal passages are one. A passage that is the only one of its hash shares
+    strings with no other; the suffixes of all others are sorted, a few hashes at a time.
+    """
+    coded = passages.dictionary_encode()
+    code, distinct = coded.indices.to_numpy(), coded.dictionary
+    n = pc.binary_length(distinct).to_numpy().astype(np.int64) - LENGTH + 1
+    least, under = np.full(len(distinct), _LAST), np.empty(len(distinct), _U)
+    np.minimum.at(least, code, keys)
+    under[code] = hashes
+    full = _full(n)
+    bits = np.where(least[code] < keys, full[code], _U(0))
+
+    order = np.argsort(under)
+    opens = np.append(True, under[order][1:] != under[order][:-1])
+    group = np.cumsum(opens) - 1
+    several = np.bincount(group)[group] > 1
+    order, group = order[several], group[several]
+    if not len(order):
+        return bits
+    # Whole groups, until their text fills a portion.
+    before = np.cumsum(n[order] + LENGTH) - n[order] - LENGTH
+    portion = before[np.searchsorted(group, group)] // SORTED
+    owner = np.full((len(order), PASSAGE), _LAST)
+    for part in np.split(np.arange(len(order)), np.flatnonzero(np.diff(portion)) + 1):
+        chosen = order[part]
+        smallest, start = suffixes.smallest_owner(distinct.take(pa.array(chosen)).to_pylist(), least[chosen], LENGTH)
+        number = np.arange(PASSAGE)
+        owner[part] = np.where(number < n[chosen][:, None], smallest[start[:, None] + np.minimum(number, n[chosen][:, None] - 1)], _LAST)
+    place = np.full(len(distinct), -1)
+    place[order] = np.arange(len(order))
+    mixed = np.flatnonzero(place[code] >= 0)
+    smaller = owner[place[code[mixed]]] < keys[mixed][:, None]
+    bits[mixed] = np.packbits(smaller, axis=1, bitorder="little").view("<u8").ravel()
+    return bits
+
+
+def _spans(p: Passages, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Maximal stretches covered by the marked strings: document, begin and end in the joined text."""
+    full = bits == _full(p.n)
+    partly = np.flatnonzero(~full & (bits != 0))
+    row, number = np.nonzero(np.unpackbits(bits[partly].astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little"))
+    row = partly[row]
+    begin = np.append(p.first[full], p.first[row] + number)
+    end = np.append(p.first[full] + p.n[full], p.first[row] + number + 1) + LENGTH - 1
+    order = np.argsort(begin)
+    begin, end, doc = begin[order], end[order], np.append(p.doc[full], p.doc[row])[order]
+    new = np.flatnonzero(np.append(True, (begin[1:] > end[:-1]) | (doc[1:] != doc[:-1]))[: len(begin)])
+    return doc[new], begin[new], end[np.append(new[1:], len(end)) - 1] if len(new) else end
 
 
 def find(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -57,99 +175,81 @@ def find(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
 
     A byte repeats if a string of LENGTH bytes over it also begins in a
     document with a smaller key; repeats within one document don't count.
-    Keys must be unique integers. NULL and empty texts have no bytes.
+    Keys must be unique integers; a NULL one counts as the greatest. NULL and empty texts have no bytes.
     """
     shards = blocks.shard_count(docs) * PARTS
     packed = blocks.pack(docs.select(docs[key].cast("long").alias("key"), docs[text].alias("text"))).repartition(shards // PARTS, "block")
 
-    def documents(table: pa.Table) -> Iterator[tuple[int, bytes, np.ndarray, np.ndarray, np.ndarray]]:
-        for k, t in zip(table.column("key").to_pylist(), blocks.texts(table, "text"), strict=True):
-            yield k, (data := t.encode()), *filed(data)
+    def joined(table: pa.Table) -> tuple[bytes, np.ndarray]:
+        """All texts of a block as one, and where each begins and the last ends."""
+        data = [t.encode() for t in blocks.texts(table, "text")]
+        return b"".join(data), np.cumsum([0, *map(len, data)])
 
     def hashes(table: pa.Table) -> Iterator[tuple[int, pa.Table]]:
-        each = [np.unique(h) for _, _, h, _, _ in documents(table) if len(h)]
-        found, n = np.unique(np.concatenate(each), return_counts=True) if each else (np.empty(0, _U), np.empty(0, int))
-        of = found % _U(shards)
-        for shard in np.unique(of):
-            yield int(shard), pa.table({"hash": found[of == shard], "many": n[of == shard] > 1})
+        p = filed(*joined(table))
+        order = np.argsort(p.hash)
+        h, doc = p.hash[order], p.doc[order]
+        first = np.flatnonzero(np.append(True, h[1:] != h[:-1])[: len(h)])
+        if len(first):
+            found, many = h[first], np.minimum.reduceat(doc, first) != np.maximum.reduceat(doc, first)
+            for shard, at in _by_shard(found % _U(shards)):
+                yield shard, pa.table({"hash": found[at], "many": many[at]})
 
     def shared(requests: list[pa.Table]) -> list[pa.Table]:
         asked = [r.column("hash").to_numpy() for r in requests]
-        found, n = np.unique(np.concatenate([*asked, *(a[r.column("many").to_numpy()] for a, r in zip(asked, requests, strict=True))]), return_counts=True)
-        return [pa.table({"hash": a[np.isin(a, found[n > 1])]}) for a in asked]
-
-    def passages(table: pa.Table, replies: dict[int, pa.Table]) -> tuple[list[tuple], dict[int, dict[bytes, int]], dict[bytes, int]]:
-        """(document, bytes, [(start, number, shard, passage)]), by shard each passage's smallest document, and its hash."""
-        known = [r.column("hash").to_numpy() for s, r in replies.items() if s < shards]
-        known = np.sort(np.concatenate(known)) if known else np.empty(0, _U)
-        rows, least, hashed = [], {}, {}
-        for k, data, h, first, n in documents(table):
-            at = np.minimum(np.searchsorted(known, h), max(0, len(known) - 1))
-            keep = known[at] == h if len(known) else np.zeros(len(h), bool)
-            own = []
-            for s, m, value in zip(first[keep].tolist(), n[keep].tolist(), h[keep].tolist(), strict=True):
-                passage, shard = data[s : s + m + LENGTH - 1], value % shards
-                hashed[passage] = value
-                of = least.setdefault(shard, {})
-                of[passage] = min(k, of.get(passage, k))
-                own.append((s, m, shard, passage))
-            rows.append((k, data, own))
-        return rows, least, hashed
+        h = np.sort(np.concatenate([*asked, *(a[r.column("many").to_numpy()] for a, r in zip(asked, requests, strict=True))]))
+        several = np.unique(h[1:][h[1:] == h[:-1]])
+        return [pa.table({"hash": a[_among(a, several)]}) for a in asked]
+
+    def passages(table: pa.Table, replies: dict[int, pa.Table]) -> tuple[bytes, np.ndarray, Passages, np.ndarray, list[bytes]]:
+        """The joined texts, their bounds, the passages with shared hashes, the number of each among the distinct ones, and those."""
+        data, bounds = joined(table)
+        known = np.sort(np.concatenate([np.empty(0, _U), *(r.column("hash").to_numpy() for s, r in replies.items() if s < shards)]))
+        p = filed(data, bounds)
+        marked = np.zeros(1 << 20, bool)  # sorts out most of the others before the exact search
+        marked[known & _U(len(marked) - 1)] = True
+        p = p.where(marked[p.hash & _U(len(marked) - 1)])
+        p = p.where(_among(p.hash, known))
+        numbers: dict[bytes, int] = defaultdict(count().__next__)
+        number = [numbers[data[a:b]] for a, b in zip(p.first.tolist(), (p.first + p.n + LENGTH - 1).tolist(), strict=True)]
+        return data, bounds, p, np.array(number, np.int64), list(numbers)
+
+    def keys_of(table: pa.Table) -> np.ndarray:
+        return pc.fill_null(table.column("key"), _LAST).to_numpy()
+
+    def asked_for(table: pa.Table, p: Passages, number: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hash and smallest document of each distinct passage."""
+        least, under = np.full(n, _LAST), np.empty(n, _U)
+        np.minimum.at(least, number, keys_of(table)[p.doc])
+        under[number] = p.hash
+        return least, under
 
     def requests(table: pa.Table, replies: dict[int, pa.Table]) -> pa.Table:
-        _, least, hashed = passages(table, replies)
-        asked = [blocks.dump(pa.table({"passage": pa.array(of.keys(), pa.binary()), "key": pa.array(of.values(), pa.int64()), "hash": pa.array(map(hashed.__getitem__, of), pa.uint64())})) for of in least.values()]
-        return pa.table({"shard": pa.array([shards + s for s in least], pa.int32()), "payload": pa.array(asked, pa.binary())})
+        _, _, p, number, distinct = passages(table, replies)
+        least, under = asked_for(table, p, number, len(distinct))
+        whole = pa.table({"passage": pa.array(distinct, pa.binary()), "key": least, "hash": under})
+        asked = [(shards + shard, blocks.dump(whole.take(pa.array(at)))) for shard, at in _by_shard(under % _U(shards))]
+        return pa.table({"shard": pa.array([s for s, _ in asked], pa.int32()), "payload": pa.array([a for _, a in asked], pa.binary())})
 
     def sorted_out(requests: list[pa.Table]) -> list[pa.Table]:
-        """Which strings of each passage begin in a smaller document than its own smallest, as bits.
-
-        Equal passages are one. A passage that is the only one of its hash shares
-        strings with no other; the suffixes of all others are sorted.
-        """
-        least: dict[bytes, int] = {}
-        of_hash: dict[int, set[bytes]] = defaultdict(set)
-        asked = [(r.column("passage").to_pylist(), r.column("key").to_pylist()) for r in requests]
-        for r, (strings, keys) in zip(requests, asked, strict=True):
-            for p, k in zip(strings, keys, strict=True):
-                least[p] = min(k, least.get(p, k))
-            for p, h in zip(strings, r.column("hash").to_pylist(), strict=True):
-                of_hash[h].add(p)
-        mixed = [p for ps in of_hash.values() if len(ps) > 1 for p in ps]
-        smallest, start = suffixes.smallest_owner(mixed, np.array([least[p] for p in mixed], np.int64), LENGTH)
-        at = dict(zip(mixed, start.tolist(), strict=True))
-        number, out = np.arange(PASSAGE)[None, :], []
-        for strings, keys in asked:
-            begin = np.array([at.get(p, -1) for p in strings])[:, None]
-            n = np.array([len(p) - LENGTH + 1 for p in strings])[:, None]
-            alone = np.array([least[p] for p in strings])[:, None]
-            owner = np.where(begin < 0, alone, smallest[np.maximum(begin, 0) + np.minimum(number, n - 1) * (begin >= 0)])
-            bits = (owner < np.array(keys)[:, None]) & (number < n)
-            out.append(pa.table({"bits": np.packbits(bits, axis=1, bitorder="little").view("<u8").ravel()}))
-        return out
+        whole = pa.concat_tables(requests).combine_chunks()
+        bits = _repeated(pa.concat_arrays(whole.column("passage").chunks), whole.column("key").to_numpy(), whole.column("hash").to_numpy())
+        return [pa.table({"bits": part}) for part in np.split(bits, np.cumsum([len(r) for r in requests])[:-1])]
 
     def cut(table: pa.Table, replies: dict[int, pa.Table]) -> pa.Table:
-        rows, least, _ = passages(table, replies)
-        bits = {shard: dict(zip(of, replies[shards + shard].column("bits").to_pylist(), strict=True)) for shard, of in least.items()}
-        ranges, kept = [], []
-        for k, data, own in rows:
-            spans: list[list[int]] = []
-            for s, m, shard, passage in own:
-                mask = (1 << m) - 1 if least[shard][passage] < k else bits[shard][passage]
-                while mask:
-                    skip = (mask & -mask).bit_length() - 1
-                    run = (~(mask >> skip) & -~(mask >> skip)).bit_length() - 1
-                    begin, end = s + skip, s + skip + run + LENGTH - 1
-                    if spans and begin <= spans[-1][1]:
-                        spans[-1][1] = max(end, spans[-1][1])
-                    else:
-                        spans.append([begin, end])
-                    mask &= -1 << (skip + run)
-            edges = [0, *(e for span in spans for e in span), len(data)]
-            kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
-            ranges.append([{"start": a, "end": b} for a, b in spans])
-        span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-        return pa.table({"key": table.column("key"), "n_bytes": pa.array([len(d) for _, d, _ in rows], pa.int64()), "ranges": pa.array(ranges, span), "kept": pa.array(kept, pa.binary())})
+        data, bounds, p, number, distinct = passages(table, replies)
+        least, under = asked_for(table, p, number, len(distinct))
+        told = np.zeros(len(distinct), _U)
+        for shard, at in _by_shard(under % _U(shards)):
+            told[at] = replies[shards + shard].column("bits").to_numpy()
+        doc, begin, end = _spans(p, np.where(least[number] < keys_of(table)[p.doc], _full(p.n), told[number]))
+        of = np.searchsorted(doc, np.arange(len(table) + 1))
+        edges, kept = np.column_stack([begin, end]).ravel().tolist(), []
+        for a, b, i, j in zip(bounds[:-1].tolist(), bounds[1:].tolist(), (2 * of[:-1]).tolist(), (2 * of[1:]).tolist(), strict=True):
+            inner = [a, *edges[i:j], b]
+            kept.append(b"".join([data[x:y] for x, y in zip(inner[::2], inner[1::2], strict=True)]))
+        spans = pa.StructArray.from_arrays([pa.array(begin - bounds[doc]), pa.array(end - bounds[doc])], ["start", "end"])
+        return pa.table({"key": table.column("key"), "n_bytes": np.diff(bounds), "ranges": pa.ListArray.from_arrays(pa.array(of, pa.int32()), spans), "kept": pa.array(kept, pa.binary())})
 
     common = blocks.answer(blocks.ask(packed, hashes), shared)
     asked = blocks.finish(packed, common, requests, blocks.typed("shard int, block long, payload binary"))

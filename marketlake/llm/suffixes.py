@@ -40,12 +40,13 @@ def _append(array: np.ndarray, at: np.ndarray, text: np.ndarray, suffixes: np.nd
 
 def _induced(text: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray) -> np.ndarray:
     """All suffixes in order, from the leftmost smaller ones in order."""
+    place = np.int32 if len(text) < 1 << 31 else np.int64  # half the memory to move
     n = np.bincount(text, minlength=LETTERS)
     begin, end = np.cumsum(n) - n, np.cumsum(n)
     first = text[leftmost]
-    by_letter = leftmost[np.argsort(first, kind="stable")]
+    by_letter = leftmost[np.argsort(first, kind="stable")].astype(place)
     bound = np.searchsorted(np.sort(first, kind="stable"), np.arange(LETTERS + 1))
-    array = np.empty(len(text), np.int64)
+    array = np.empty(len(text), place)
 
     def spread(chunk: np.ndarray, letter: int, at: np.ndarray, step: int, of_type: bool) -> np.ndarray:
         """Place the suffixes one letter longer; return those that start with the same letter."""

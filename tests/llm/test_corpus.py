@@ -81,6 +81,12 @@ def test_repeated_bytes_equal_brute_force(docs, empty):
     assert repeats.find(empty).count() == 0
 
 
+def test_document_without_a_key_loses_what_others_hold(spark):
+    text = "".join(chr(97 + k * k % 23) for k in range(90)) + "x" * 300
+    found = repeats.find(spark.createDataFrame([(None, text + "!"), (4, text)], "doc_id long, text string")).collect()
+    assert {r["doc_id"]: bytes(r["kept"]) for r in found} == {4: text.encode(), None: b"!"}
+
+
 def test_suffix_array_orders_suffixes():
     for _ in range(100):
         text, _ = suffixes._joined([bytes(rng.choices(b"ab\0", k=rng.randint(0, 12))) for _ in range(rng.randint(0, 5))])
