@@ -12,10 +12,16 @@ from marketlake.functions.dates import utc_day
 ORDER_CHILDREN = ("order_items", "payments", "reviews")
 
 
+def differing(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows that one table holds more often than the other (NULL equals NULL), each once; both are shuffled once."""
+    side = "_more_before"
+    both = before.withColumn(side, F.lit(1)).unionByName(after.select(before.columns).withColumn(side, F.lit(-1)))
+    return both.groupBy(before.columns).agg(F.sum(side).alias(side)).where(F.col(side) != 0).drop(side)
+
+
 def _changed_ids(before: DataFrame, after: DataFrame, key: str = "order_id") -> DataFrame:
     """Keys of rows that are new, gone or different (set difference; NULL equals NULL)."""
-    diff = before.exceptAll(after).unionByName(after.exceptAll(before))
-    return diff.select(key).where(F.col(key).isNotNull())
+    return differing(before, after).select(key).where(F.col(key).isNotNull())
 
 
 def changed_orders(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:

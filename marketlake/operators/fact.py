@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.session import stored
+
 FACT_COLUMNS = ("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value",
                 "order_purchase_ts", "delivered_customer_ts", "estimated_delivery_ts",
                 "review_score", "payment_value", "payment_type")
@@ -55,7 +57,7 @@ class FactParts:
 
     def stored(self) -> FactParts:
         """The same parts from rows written once, for jobs that use them several times."""
-        return FactParts(self.joined.checkpoint())
+        return FactParts(stored(self.joined))
 
 
 def fact_parts(items: DataFrame, orders: DataFrame, reviews: DataFrame, payments: DataFrame,

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.casts import MONEY_TYPE
 from marketlake.functions.dates import as_date, utc_day
-from marketlake.operators import fact, marts
+from marketlake.operators import changes, fact, marts
 from marketlake.plans import daily_marts, jobs
 from marketlake.plans.context import PURCHASED, QUARANTINE, Context
+from marketlake.session import stored
 
 FACT_DS = dt.date(2024, 11, 29)
 BACKFILL_START, BACKFILL_END = dt.date(2024, 3, 1), dt.date(2024, 3, 31)
@@ -35,25 +36,25 @@ def refresh_fact_date(ctx: Context, ds) -> DataFrame:
     if not ctx.store.exists(jobs.FACT):
         jobs.write_fact(ctx, jobs.fact_frame(ctx))
     was_on_day = ctx.store.read(jobs.FACT).where(F.col("ds_utc") == F.lit(day)).select("order_id")
-    candidates = ctx.of_orders(ctx.orders_on([day], [PURCHASED]).union(was_on_day).distinct().checkpoint())
-    orders = candidates.conformed("orders").checkpoint()
+    candidates = ctx.of_orders(stored(ctx.orders_on([day], [PURCHASED]).union(was_on_day).distinct()))
+    orders = stored(candidates.conformed("orders"))
     now_on_day = orders.where(utc_day(F.col("order_purchase_ts")) == F.lit(day)).select("order_id")
-    affected = now_on_day.unionByName(was_on_day).distinct().checkpoint()
+    affected = stored(now_on_day.unionByName(was_on_day).distinct())
     replace_orders(ctx, affected, orders, *(candidates.conformed(name) for name in ("order_items", "reviews", "payments")))
     return ctx.store.read(jobs.FACT).where(F.col("ds_utc") == F.lit(day)).drop("ds_utc")
 
 
 def replace_orders(ctx: Context, affected: DataFrame, orders: DataFrame, items: DataFrame, reviews: DataFrame, payments: DataFrame) -> None:
     """Recompute the stored fact rows of these order ids; only dates that hold or held one of them are rewritten."""
-    stored = ctx.store.read(jobs.FACT)
+    sold = ctx.store.read(jobs.FACT)
     parts = fact.fact_parts(*(t.join(affected, "order_id", "left_semi") for t in (items, orders, reviews, payments))).stored()
     new_rows = parts.fact.withColumn("ds_utc", utc_day(F.col("order_purchase_ts")))
-    old_dates = stored.join(affected, "order_id", "left_semi").select("ds_utc")
+    old_dates = sold.join(affected, "order_id", "left_semi").select("ds_utc")
     touched = {r["ds_utc"] for r in old_dates.unionByName(new_rows.select("ds_utc")).distinct().collect()}  # one row per date
     in_touched = F.col("ds_utc").isin(*(touched - {None}))
     if None in touched:
         in_touched |= F.col("ds_utc").isNull()
-    kept = stored.where(in_touched).join(affected, "order_id", "left_anti")
+    kept = sold.where(in_touched).join(affected, "order_id", "left_anti")
     _replace_quarantined(ctx, affected, jobs.fact_quarantine(parts.quarantined))
     ctx.store.replace_partitions(jobs.FACT, jobs.with_fact_partition(kept.unionByName(new_rows)), "ds_utc", touched)
 
@@ -61,9 +62,9 @@ def replace_orders(ctx: Context, affected: DataFrame, orders: DataFrame, items:
 def _replace_quarantined(ctx: Context, affected: DataFrame, rows: DataFrame) -> None:
     """Replace the fact's quarantined rows of the affected orders; those of other orders stay."""
     if ctx.store.exists(QUARANTINE):
-        stored = ctx.store.read(QUARANTINE).where(F.col("src_table") == jobs.FACT_SOURCE)
+        known = ctx.store.read(QUARANTINE).where(F.col("src_table") == jobs.FACT_SOURCE)
         order_id = F.get_json_object("payload", "$.order_id")
-        others = stored.withColumn("order_id", order_id).join(affected, "order_id", "left_anti").select(rows.columns)
+        others = known.withColumn("order_id", order_id).join(affected, "order_id", "left_anti").select(rows.columns)
         rows = others.unionByName(rows)
     ctx.write_quarantine(jobs.FACT_SOURCE, rows)
 
@@ -98,8 +99,8 @@ def _measures(name: str, mart: DataFrame) -> DataFrame:
 def daily_marts_backfill(spark, data_dir: str, start=BACKFILL_START, end=BACKFILL_END) -> DataFrame:
     """Replace a range of days in all five daily marts; returns their stored measures, one per row."""
     days = [start + dt.timedelta(days=n) for n in range((end - start).days + 1)]
-    stored = jobs.rebuild_marts(Context(spark, data_dir), days, daily_marts.REPORTED)
-    return reduce(DataFrame.unionByName, (_measures(name, mart) for name, mart in stored.items()))
+    tables = jobs.rebuild_marts(Context(spark, data_dir), days, daily_marts.REPORTED)
+    return reduce(DataFrame.unionByName, (_measures(name, mart) for name, mart in tables.items()))
 
 
 def rebuild_late_days(ctx: Context, days: Collection[dt.date]) -> dict[str, DataFrame]:
@@ -108,20 +109,19 @@ def rebuild_late_days(ctx: Context, days: Collection[dt.date]) -> dict[str, Data
     Every stored table is then compared with a full build over all rows;
     RuntimeError if one differs. Returns the stored tables by name.
     """
-    orders = ctx.conformed("orders").checkpoint()
-    parts = fact.fact_parts(ctx.conformed("order_items"), orders, ctx.conformed("reviews"), ctx.conformed("payments"))
-    whole = parts.fact.withColumn("ds_utc", utc_day(F.col("order_purchase_ts"))).checkpoint()
+    orders, payments = stored(ctx.conformed("orders")), stored(ctx.conformed("payments"))
+    parts = fact.fact_parts(ctx.conformed("order_items"), orders, ctx.conformed("reviews"), payments).stored()
+    whole = parts.fact.withColumn("ds_utc", utc_day(F.col("order_purchase_ts")))
     ctx.write_quarantine(jobs.FACT_SOURCE, jobs.fact_quarantine(parts.quarantined))
     late = F.col("ds_utc").isNull() | F.col("ds_utc").isin(*days)
     ctx.store.replace_partitions(jobs.FACT, jobs.with_fact_partition(whole.where(late)), "ds_utc", [*days, None])
-    built = daily_marts.build(ctx, whole.drop("ds_utc"), orders, ctx.conformed("payments"))
+    built = {name: stored(mart) for name, mart in daily_marts.build(ctx, whole.drop("ds_utc"), orders, payments).items()}
     daily_marts.replace_days(ctx, built, days)
-    stored = {"fact": ctx.store.read(jobs.FACT)} | {name: ctx.store.read(f"gold/{name}") for name in built}
+    tables = {"fact": ctx.store.read(jobs.FACT)} | {name: ctx.store.read(f"gold/{name}") for name in built}
     for name, full in ({"fact": whole} | built).items():
-        table = stored[name].select(full.columns)
-        if not table.exceptAll(full).isEmpty() or not full.exceptAll(table).isEmpty():
+        if not changes.differing(full, tables[name]).isEmpty():
             raise RuntimeError(f"{name}: the rebuilt days don't add up to a full build")
-    return stored
+    return tables
 
 
 def fact_rebuild_days(spark, data_dir: str, cutoff=jobs.MERGE_CUTOFF) -> DataFrame:
@@ -131,18 +131,20 @@ def fact_rebuild_days(spark, data_dir: str, cutoff=jobs.MERGE_CUTOFF) -> DataFra
     """
     ctx = Context(spark, data_dir, f"{Context(spark, data_dir).store.root}/rebuilt")
     early = ctx.before(cutoff)
-    known = jobs.write_fact(early, jobs.fact_frame(early)).drop("ds_utc")
-    for name, mart in daily_marts.build(early, known, early.conformed("orders"), early.conformed("payments")).items():
+    orders, payments = stored(early.conformed("orders")), stored(early.conformed("payments"))
+    parts = fact.fact_parts(early.conformed("order_items"), orders, early.conformed("reviews"), payments)
+    known = jobs.write_fact(early, parts).drop("ds_utc")
+    for name, mart in daily_marts.build(early, known, orders, payments).items():
         ctx.store.replace(f"gold/{name}", mart)
     days = jobs.late_days(ctx, cutoff)
-    stored = rebuild_late_days(ctx, days)
+    tables = rebuild_late_days(ctx, days)
     figures = [
-        stored["fact"].groupBy("ds_utc").agg(F.count(F.lit(1)).alias("fact_rows")),
-        stored["kpi_daily"].select("ds_utc", F.col("orders").alias("kpi_orders"), "gmv", "avg_review"),
-        stored["funnel_daily"],
-        stored["payment_approval_daily"],
-        stored["payment_mix_daily"].groupBy("ds_utc").agg(F.sum("amount").cast(MONEY_TYPE).alias("paid")),
-        stored["delay_top_seller_daily"].groupBy("ds_utc").agg(F.count(F.lit(1)).alias("seller_groups")),
+        tables["fact"].groupBy("ds_utc").agg(F.count(F.lit(1)).alias("fact_rows")),
+        tables["kpi_daily"].select("ds_utc", F.col("orders").alias("kpi_orders"), "gmv", "avg_review"),
+        tables["funnel_daily"],
+        tables["payment_approval_daily"],
+        tables["payment_mix_daily"].groupBy("ds_utc").agg(F.sum("amount").cast(MONEY_TYPE).alias("paid")),
+        tables["delay_top_seller_daily"].groupBy("ds_utc").agg(F.count(F.lit(1)).alias("seller_groups")),
     ]
     out = spark.createDataFrame([(day,) for day in days], "ds_utc date")
     for figure in figures:

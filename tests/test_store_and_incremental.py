@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlake import schemas
-from marketlake.operators import dimensions, merge, quality
+from marketlake.operators import changes, dimensions, merge, quality
 from marketlake.plans.context import Context
 from marketlake.plans import daily_marts, incremental, jobs, pipeline
 from marketlake.sources.store import TableStore
@@ -236,3 +236,10 @@ def test_a_table_gains_columns_and_replaces_pieces_of_a_partition(spark, warehou
     stored = store.replace_partitions("t", wider, ["day", "file"], [("a/1", None)])
     assert stored.columns == ["day", "file", "n", "channel"]
     assert sorted((r["n"], r["day"], r["channel"]) for r in stored.collect()) == [(1, "a/1", None), (3, "b=%", None), (20, "a/1", "web")]
+
+
+def test_differing_rows_count_copies_and_nulls(spark):
+    before = spark.createDataFrame([(1, None), (2, "a"), (2, "a"), (3, "b")], "id int, v string")
+    after = spark.createDataFrame([("a", 2), (None, 1), ("c", 3)], "v string, id int")
+    found = changes.differing(before, after).collect()
+    assert sorted(map(tuple, found)) == [(2, "a"), (3, "b"), (3, "c")]
