@@ -13,13 +13,14 @@ table lacks joins it.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake import schemas
 from marketlake.schemas import Entity
+from marketlake.session import side_by_side
 from marketlake.sources.csv import PARTITIONS, partition_of, raw_table_name, read_export, stamp
 from marketlake.sources.store import TableStore
 
@@ -58,12 +59,12 @@ def load_new_files(spark: SparkSession, landing: str, calendar: DataFrame, store
     loads the same files again and ends with the same rows.
     """
     ledger = store.read(LEDGER).collect() if store.exists(LEDGER) else []  # one row per file
-    loaded = []
-    for e in entities:
+
+    def load(e: Entity) -> list[tuple]:
         known = {f["_src_key"]: f for f in ledger if f["table_name"] == e.raw_table}
         files = _new_or_changed(spark, f"{landing.rstrip('/')}/{e.raw_table}", known)
         if not files:
-            continue
+            return []
         layouts: dict[tuple[str, ...], list[str]] = {}
         for f in files:
             layouts.setdefault(_columns(f["header"]), []).append(f["path"])
@@ -74,8 +75,10 @@ def load_new_files(spark: SparkSession, landing: str, calendar: DataFrame, store
         added = [c for c in rows.columns if c not in (*e.columns, *SOURCE_COLUMNS)]
         rows = rows.withColumns(lacking).select(*e.columns, *added, *SOURCE_COLUMNS)
         store.replace_partitions(raw_table_name(e), rows, PARTITIONS, {partition_of(f["path"]) for f in files})
-        loaded += [(e.raw_table, partition_of(f["path"])[0], f["path"], f["etag"], list(_columns(f["header"])), f["modified"], f["length"],
-                    known[f["path"]]["loads"] + 1 if f["path"] in known else 1) for f in files]
+        return [(e.raw_table, partition_of(f["path"])[0], f["path"], f["etag"], list(_columns(f["header"])), f["modified"], f["length"],
+                 known[f["path"]]["loads"] + 1 if f["path"] in known else 1) for f in files]
+
+    loaded = [file for files in side_by_side({e.name: partial(load, e) for e in entities}).values() for file in files]
     if loaded:
         store.upsert(LEDGER, spark.createDataFrame(loaded, LEDGER_SCHEMA).coalesce(1), ["table_name", "_src_key"])
     return len(loaded)
