@@ -22,7 +22,7 @@ from marketlake.operators.quality import orphan_count
 from marketlake.plans import daily_marts, jobs
 from marketlake.plans.context import QUARANTINE, Context
 from marketlake.schemas import Entity
-from marketlake.session import side_by_side
+from marketlake.session import side_by_side, stored
 
 LOAD_STATS = ("entity", "rows_in", "rows_dropped", "rows_quarantined", "rows_superseded", "rows_kept", "orphans")
 
@@ -121,10 +121,11 @@ def daily_run(ctx: Context, as_of=jobs.SUITE_AS_OF, cohort_ds=jobs.COHORT_DS,
     """
     t = core_load(ctx, as_of).tables
     t |= dimension_load(ctx, t["order_items"]).tables
-    known = t["orders"].select("order_id")
     items, reviews = t["order_items"], t["reviews"]
-    t["order_items"] = _hold_back(ctx, "order_items", items.join(known, "order_id", "left_anti").select(items.columns),
-                                  items.join(known, "order_id", "left_semi"), "orphan:order_id")
+    # Stored, their size is known: few ids are sent to the items, which then stay where they are.
+    unknown = stored(items.select("order_id").distinct().join(t["orders"], "order_id", "left_anti"))
+    t["order_items"] = _hold_back(ctx, "order_items", items.join(unknown, "order_id", "left_semi").select(items.columns),
+                                  items.join(unknown, "order_id", "left_anti"), "orphan:order_id")
     t["reviews"] = _hold_back(ctx, "reviews", reviews.where("review_score is null"),
                               reviews.where("review_score is not null"), "not_null:review_score")
     written = {f"conform_{name}": table for name, table in t.items()}

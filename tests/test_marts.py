@@ -117,3 +117,19 @@ def test_freshness_boundary(spark):
 def test_pk_unique_counts_keys_not_rows(spark):
     df = spark.createDataFrame([("a",), ("a",), ("a",), ("b",)], "order_id string")
     assert quality.dq_pk_unique(df).first()["actual"] == 1.0
+
+
+def test_checks_by_order_share_one_pass(spark):
+    # Invented rows: an order that stands twice, items and payments without an order, and NULL ids.
+    orders = spark.createDataFrame([("a",), ("a",), ("b",), ("c",), (None,), (None,)], "order_id string")
+    items = spark.createDataFrame([("a", "3.00", "1.00"), ("a", "2.00", None), ("b", "5.50", "0.50"), ("x", "7.00", "1.00"), ("x", "1.00", "1.00"), (None, "9.00", "1.00")],
+                                  "order_id string, price string, freight_value string")
+    items = items.withColumns({c: F.col(c).cast("decimal(12,2)") for c in ("price", "freight_value")})
+    payments = spark.createDataFrame([("a", "4.00"), ("a", "2.00"), ("c", "8.00"), ("x", "50.00"), (None, "60.00")], "order_id string, payment_value string")
+    payments = payments.withColumn("payment_value", F.col("payment_value").cast("decimal(12,2)"))
+    got = quality.order_checks(orders, items, payments)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(order_id") == 3  # orders, items and payments once each
+    assert {r["check_name"]: r["actual"] for r in got.collect()} == {"pk_unique_orders": 2, "fk_items_orders": 3, "payments_items_recon": pytest.approx(100 * (32 - 22) / 22)}
+    each = quality.dq_pk_unique(orders).union(quality.dq_fk_orphans(items, orders)).union(quality.dq_payment_recon(orders, payments, items))
+    assert sorted(got.collect()) == sorted(each.collect())

@@ -1,6 +1,7 @@
 """Versioned store, exact quartiles, type-2 merge and the incremental fact (small made-up rows)."""
 
 import datetime as dt
+import os
 import random
 
 import numpy as np
@@ -243,3 +244,9 @@ def test_differing_rows_count_copies_and_nulls(spark):
     after = spark.createDataFrame([("a", 2), (None, 1), ("c", 3)], "v string, id int")
     found = changes.differing(before, after).collect()
     assert sorted(map(tuple, found)) == [(2, "a"), (3, "b"), (3, "c")]
+
+
+def test_written_tables_take_little_space(spark, warehouse):
+    ids = spark.range(20_000).select(F.md5(F.col("id").cast("string")).alias("id"))  # 32 hexadecimal digits hold 16 bytes
+    files = TableStore(spark, warehouse).replace("ids", ids.coalesce(1)).inputFiles()
+    assert sum(os.path.getsize(f.removeprefix("file://")) for f in files) < 20_000 * 20
