@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm import blocks
-from marketlake.session import checkpoint_root
+from marketlake.session import checkpoint_root, stored
 
 ORDER = 4
 UNITS = 1 << 16
@@ -81,6 +81,7 @@ def _levels(counts: DataFrame) -> dict[int, tuple[DataFrame, DataFrame]]:
     """
     levels = {}
     for order in range(ORDER, 0, -1):
+        counts = stored(counts)  # each order uses its counts several times, and so do all lower ones
         seen = counts.agg(*(F.count(F.when(F.col(f"n_{m}") == i, 1)).cast("double").alias(f"{m}{i}") for m in MODELS for i in (1, 2, 3, 4)))
         discounts = seen.select(*(d for m in MODELS for d in _discounts(m)))
         # One row of six numbers goes to every task.
@@ -154,21 +155,21 @@ def score(docs: DataFrame, trusted: DataFrame, toxic: DataFrame | None = None, k
     examples = trusted.select(F.col(key).alias("key"), F.lit(TRUSTED).alias("example"))
     if toxic is not None:
         examples = examples.union(toxic.select(key, F.lit(TOXIC)))
-    ids = examples.groupBy("key").agg(F.bit_or("example").alias("example")).withColumn("shard", (_shard("key") % shards).cast("int"))
-    marks = blocks.answer_from(blocks.ask(packed, keys_of), ids, listed)
+    # Stored, their size is known: unless they are many, they are sent to the texts, which then stay where they are.
+    ids = stored(examples.groupBy("key").agg(F.bit_or("example").alias("example")))
+    marks = blocks.answer_from(blocks.ask(packed, keys_of), ids.withColumn("shard", (_shard("key") % shards).cast("int")), listed)
 
     def marked(replies: dict[int, pa.Table]) -> dict:
         return {k: e for shard, r in replies.items() if shard < shards for k, e in zip(r.column("key").to_pylist(), r.column("example").to_pylist(), strict=True)}
 
-    def counted(table: pa.Table, replies: dict[int, pa.Table]) -> pa.Table:
-        examples, parts = marked(replies), []
-        for model, example in zip(MODELS, (TRUSTED, TOXIC), strict=True):
-            each = [runs(t) for k, t in zip(table.column("key").to_pylist(), blocks.texts(table, "text"), strict=True) if t and examples.get(k, 0) & example]
-            found, n = np.unique(np.concatenate([np.empty(0, np.int64), *each]), return_counts=True)
-            parts.append(pa.table({"gram": found} | {f"n_{m}": n.astype(np.int64) * (m == model) for m in MODELS}))
-        return pa.concat_tables(parts)
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for model, example in zip(MODELS, (TRUSTED, TOXIC), strict=True):
+                each = [runs(t) for e, t in zip(batch.column("example").to_pylist(), blocks.texts(batch, "text"), strict=True) if t and e & example]
+                found, n = np.unique(np.concatenate([np.empty(0, np.int64), *each]), return_counts=True)
+                yield pa.RecordBatch.from_pydict({"gram": found} | {f"n_{m}": n.astype(np.int64) * (m == model) for m in MODELS})
 
-    counts = blocks.finish(packed, marks, counted, blocks.typed("gram long, n_good long, n_bad long")).groupBy("gram").agg(*(F.sum(f"n_{m}").alias(f"n_{m}") for m in MODELS))
+    counts = docs.join(ids, "key").select("text", "example").mapInArrow(counted, "gram long, n_good long, n_bad long").groupBy("gram").agg(*(F.sum(f"n_{m}").alias(f"n_{m}") for m in MODELS))
 
     def distinct(table: pa.Table) -> np.ndarray:
         each = [pd.unique(runs(t)) for t in blocks.texts(table, "text") if t]

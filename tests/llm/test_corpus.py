@@ -233,6 +233,13 @@ def test_a_few_toxic_words_in_normal_text_are_enough(spark):
     assert not kept & set(range(200, 261)) and len(kept & set(range(100, 200))) >= 97
 
 
+def test_texts_are_grouped_with_answers_once(spark):
+    docs = spark.createDataFrame([(i, prose(20), "en", "x") for i in range(20)], SCHEMA)
+    scored = language_model.score(docs, docs.where("doc_id < 10"))
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FlatMapCoGroupsInArrow") == 3  # examples named, surprises looked up, texts scored
+
+
 def test_licences_come_from_the_file_or_the_nearest_directory(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.py", "some code"), ("a/b/COPYING.txt", "Licensed under the Apache License, Version 2.0."), ("a/y.py", "text\nThis work is licensed under the GNU General Public License, version 3."), ("z.py", None), (None, "driver licence"), ("a/z.py", "driver's licence and other papers were lost on the way")]
     found = {r["path"]: (r["licence"], r["origin"], r["directory"]) for r in licences.scan(spark.createDataFrame(files, "path string, text string")).collect()}
