@@ -1,11 +1,12 @@
 """Dated runs that build on one another against full builds over the same rows."""
 
 import datetime as dt
+import hashlib
 
 import pytest
 
 from marketlake import schemas
-from marketlake.operators import changes
+from marketlake.operators import changes, quality
 from marketlake.plans import catch_up, daily_marts, jobs, pipeline
 from marketlake.plans.context import Context
 
@@ -97,3 +98,28 @@ def test_mart_days_outside_a_run_stay(spark, tmp_path):
         funnel = {r["ds_utc"].day: r["placed"] for r in ctx.store.read("gold/funnel_daily").collect()}
         assert kpis == funnel == {2: 1, 3: 1}
         jobs.rebuild_marts(ctx, [dt.date(2025, 1, 2)])
+
+
+def test_stored_tables_stay_in_place_when_few_rows_arrive(spark, tmp_path, monkeypatch):
+    def orders(day, numbers):
+        return [dict(order_id=hashlib.md5(str(n).encode()).hexdigest(), customer_id="c", order_status="delivered", order_purchase_timestamp="2024-01-01 10:00:00", _ingested_at=at(day)) for n in numbers]
+
+    write_raw(spark, tmp_path / "raw", {"orders": orders(0, range(5000)) + orders(1, [5000])})
+    ctx, plans, find_changes = Context(spark, str(tmp_path / "raw"), str(tmp_path / "runs")), [], catch_up.find_changes
+
+    def spy(store, arrived):
+        known = store.read("ods/orders").join(arrived["orders"].select("order_id"), "order_id", "left_semi")
+        plans.append(known._jdf.queryExecution().executedPlan().toString())
+        return find_changes(store, arrived)
+
+    catch_up.run_date(ctx, dt.date(2024, 1, 1))
+    monkeypatch.setattr(catch_up, "find_changes", spy)
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    try:
+        assert catch_up.run_date(ctx, dt.date(2024, 1, 2))[3] == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert "BroadcastHashJoin" in plans[0]
+    tables = [ctx.store.read(f"ods/{name}") for name in ("orders", "order_items", "payments")]
+    assert changes.differing(quality.order_sums(*tables), ctx.store.read(catch_up.SUMS)).isEmpty()
