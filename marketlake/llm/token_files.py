@@ -37,15 +37,18 @@ DICTIONARY_BYTES = 64 << 10
 PAYLOAD_BYTES = 4 << 20
 #: Entries that each of a worker's two memories holds; beyond it that memory starts afresh.
 CACHE_WORDS = 600_000
-_LETTERS = re.compile(r"([A-Za-z]+)([.,]?)")
+#: Letters up to U+00FF, and the ASCII punctuation after them.
+_LETTERS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
+_ACCENTED = "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþßÿ"
 
 
 class WordEncoder:
     """Ids of texts whose words are remembered.
 
     For tokenizers that drop white space and split letters from punctuation:
-    each word then encodes alike wherever it stands. Plain ASCII words go
-    straight to the merge model, all others through the whole tokenizer.
+    each word then encodes alike wherever it stands. Words of ASCII and accented
+    Latin letters go straight to the merge model, all others through the whole
+    tokenizer.
     """
 
     def __init__(self, definition: str):
@@ -55,7 +58,9 @@ class WordEncoder:
         self.model = self.tokenizer.model
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.known: dict[str, bytes] = {"": b""}
-        self.plain: dict[str, bytes] = {p: self._whole(p) if p else b"" for p in ("", ".", ",")}
+        self.plain: dict[str, bytes] = {"": b""}
+        # How the tokenizer hands these letters to its merge model.
+        self.spelt = {ord(c): "".join(piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(c)) for c in _ACCENTED}
 
     def _whole(self, word: str) -> bytes:
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, f"<u{self.width}").tobytes()
@@ -63,17 +68,20 @@ class WordEncoder:
     def _word(self, word: str) -> bytes:
         if not (m := _LETTERS.fullmatch(word)):
             return self._whole(word)
-        letters = m[1].lower()
+        letters, marks = m[1].lower(), m[2]
         if (ids := self.plain.get(letters)) is None:
-            ids = self.plain[letters] = np.array([t.id for t in self.model.tokenize(letters)], f"<u{self.width}").tobytes()
-        return ids + self.plain[m[2]]
+            spelt = letters if letters.isascii() else letters.translate(self.spelt)
+            ids = self.plain[letters] = np.array([t.id for t in self.model.tokenize(spelt)], f"<u{self.width}").tobytes()
+        if marks not in self.plain:
+            self.plain[marks] = self._whole(marks)
+        return ids + self.plain[marks]
 
     def ids(self, text: str) -> bytes:
         """Little-endian ids of `width` bytes."""
         if len(self.known) > CACHE_WORDS:
             self.known = {"": b""}
         if len(self.plain) > CACHE_WORDS:
-            self.plain = {p: self.plain[p] for p in ("", ".", ",")}
+            self.plain = {"": b""}
         known, words = self.known, text.replace("\n", " ").split(" ")
         for word in set(words).difference(known):
             known[word] = self._word(word)

@@ -69,6 +69,16 @@ def test_token_files_return_what_was_written(spark, docs, empty, tmp_path):
     assert token_files.read(spark, f"{tmp_path}/none").count() == 0
 
 
+def test_accented_words_need_the_whole_tokenizer_only_for_their_marks(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = token_files.WordEncoder(f.read())
+    text, asked, whole = "Élan, déjà!! Größe... it's über", [], encoder._whole
+    expected = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    monkeypatch.setattr(encoder, "_whole", lambda word: asked.append(word) or whole(word))
+    assert np.frombuffer(encoder.ids(text), f"<u{encoder.width}").tolist() == expected
+    assert sorted(asked) == ["!!", ",", "...", "it's"]
+
+
 def test_repeated_bytes_equal_brute_force(docs, empty):
     found, seen = by_id(repeats.find(docs)), set()
     for i, text in enumerate(TEXTS):
